@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The operator registry holds a few thousand rows. Broadcasting it is only
+# safe while that stays true, so the row count is checked before every
+# broadcast; past the bound the join falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else return it
+    unchanged so Spark plans a shuffle join. Runs one count; use it on small
+    stored tables whose count comes from file metadata."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
