@@ -243,3 +243,64 @@ def orphan_spend(raw: DataFrame, registry_side: DataFrame, category_value: Colum
         .groupBy("REG_ANS", "DATA")
         .agg(F.count(F.lit(1)).alias("ROWS"), F.sum("VL_SALDO_FINAL").alias("TOTAL"))
     )
+
+
+def late_rows(raw: DataFrame) -> DataFrame:
+    """Distinct statement lines dated in another quarter than the file that
+    delivered them (restated earlier quarters show negative
+    ``QUARTERS_OFF``). Files without a ``<q>T<yyyy>`` name and lines whose
+    date does not parse are not listed."""
+    from balancete.functions import base_name, period_start, quarter_start
+
+    lines = distinct_lines(raw, "data").select(
+        "file_path",
+        "line_no",
+        period_start(base_name("file_path")).alias("FILE_QUARTER"),
+        parse_date_dayfirst("data").alias("DATA"),
+    )
+    months_apart = F.months_between(quarter_start("DATA"), F.col("FILE_QUARTER"))
+    return lines.where(
+        F.col("FILE_QUARTER").isNotNull()
+        & F.col("DATA").isNotNull()
+        & (quarter_start("DATA") != F.col("FILE_QUARTER"))
+    ).select(
+        F.col("file_path").alias("FILE_PATH"),
+        F.col("line_no").alias("LINE_NO"),
+        "FILE_QUARTER",
+        "DATA",
+        (months_apart / 3).cast("int").alias("QUARTERS_OFF"),
+    )
+
+
+def category_catalog(raw: DataFrame) -> DataFrame:
+    """Normalised account descriptions with their row counts, the number of
+    raw spellings mapping to each (empty text counts, null does not) and
+    the distinct account codes, ascending as text."""
+    lines = distinct_lines(raw, "descricao", "cd_conta_contabil")
+    return (
+        lines.groupBy(normalize_description("descricao").alias("DESCRICAO"))
+        .agg(
+            F.count(F.lit(1)).alias("ROWS"),
+            F.count_distinct("descricao").alias("SPELLINGS"),
+            F.sort_array(F.collect_set("cd_conta_contabil")).alias("CODES"),
+        )
+    )
+
+
+def literal_dedup_rows(
+    raw: DataFrame, registry_side: DataFrame, keys: list[str] | None = None, chunk_rows: int = 50_000
+) -> DataFrame:
+    """Ledger rows under the original loader's duplicate rule: right after
+    cleaning, keep only the first line of each group of equal cleaned
+    ``keys`` (default ``REG_ANS``) per file and chunk of ``chunk_rows``
+    lines; then apply the registry, balance and description checks. No
+    whole-row dedup follows, so repeated rows stay."""
+    from balancete.operators.ordering import keep_first_per_chunk
+
+    keys = keys or ["REG_ANS"]
+    lines = distinct_lines(
+        raw, "data", "reg_ans", "descricao", "vl_saldo_inicial", "vl_saldo_final"
+    ).select("file_path", "line_no", *cleaned_columns())
+    survivors = keep_first_per_chunk(lines, keys, chunk_rows)
+    checked = with_registration(survivors, registry_side)
+    return checked.where(precheck_reason().isNull()).select(*LEDGER_COLUMNS)

@@ -104,3 +104,37 @@ def registry_name_collisions(registry: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .select("CANONICAL_NAME", "IDS", "NAMES")
     )
+
+
+def tax_root(cnpj_col: str = "CNPJ"):
+    """First 8 digits of a company tax number (the company root shared by
+    its branches), or null when it has fewer than 14 digits."""
+    digits = F.regexp_replace(F.col(cnpj_col), r"[^0-9]", "")
+    return F.when(F.length(digits) >= 14, F.substring(digits, 1, 8))
+
+
+def operator_identity_groups(spark, raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Group stored ids that are the same company: linked when they share a
+    non-null canonical name, or when registry lines of both carry tax
+    numbers with the same 8-digit root; links chain. One row per stored id
+    with ``GROUP_ID`` (least id of its group) and ``GROUP_SIZE``."""
+    from balancete.operators.graph import connected_components
+
+    stored = registry.select(F.col("REGISTRO_ANS").alias("node"))
+    by_name = registry.where(F.col("CANONICAL_NAME").isNotNull()).select(
+        F.col("REGISTRO_ANS").alias("node"), F.concat(F.lit("name:"), "CANONICAL_NAME").alias("key")
+    )
+    by_tax = (
+        typed_registry_rows(raw)
+        .select(F.col("REGISTRO_ANS").alias("node"), tax_root().alias("root"))
+        .where(F.col("root").isNotNull())
+        .join(stored, "node", "left_semi")
+        .select("node", F.concat(F.lit("cnpj:"), "root").alias("key"))
+    )
+    components = connected_components(spark, stored, by_name.unionByName(by_tax))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("REGISTRO_ANS"),
+        F.col("component").alias("GROUP_ID"),
+        "GROUP_SIZE",
+    )

@@ -10,15 +10,24 @@ report of a session loads them, later ones reuse them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from balancete.operators import reports
+from pyspark.sql import functions as F
+
+from balancete import functions as fn
+from balancete.functions import period_quarter, period_year
+from balancete.functions import base_name as fn_base_name
+from balancete.functions.dates import as_date
+from balancete.operators import analytics, reports
+from balancete.operators import ledger as ledger_ops
+from balancete.operators import registry as registry_ops
 from balancete.operators.joins import bounded_broadcast
 from balancete.plans import loads
 from balancete.plans.warehouse import Warehouse, for_source
-from balancete.sources import tables
+from balancete.sources import archives, listings, tables, union
 
-# Date used for the default reports and checks of the bundled jobs.
+# Report date of the bundled spending reports.
 REPORT_AS_OF = "2025-01-01"
+# Fetch date of the bundled download plan (the listings were fetched in June 2025).
+DOWNLOAD_AS_OF = "2025-06-01"
 
 _loaded_in_session: set[tuple[str, str]] = set()
 
@@ -96,3 +105,339 @@ def top10_year_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_spenders(
         wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF, months=12, by_date=False
     )
+
+
+def filter_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored ledger rows of the hospital-claims category."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.filter_category(wh.read("ledger"))
+
+
+def join_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored ledger rows with legal and canonical operator name."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.join_registry(wh.read("ledger"), names_side(wh))
+
+
+def sum_by_name_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital-claims rows and total per canonical operator and date."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.sum_by_name_date(wh.read("ledger"), names_side(wh))
+
+
+def spend_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and total per canonical operator, category and quarter."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.spend_by_category_quarter(wh.read("ledger"), names_side(wh))
+
+
+def top10_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, the ten largest twelve-month spenders."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.top_by_category(wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF)
+
+
+def top10_each_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per quarter, the ten largest hospital-claims spenders."""
+    wh = ensure_loaded(spark, source_dir)
+    return reports.top_each_quarter(wh.read("ledger"), names_side(wh))
+
+
+def _category_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = ensure_loaded(spark, source_dir)
+    return analytics.category_quarters(wh.read("ledger"), names_side(wh))
+
+
+def quarter_over_quarter_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital-claims total per operator and quarter against the quarter before."""
+    return analytics.quarter_over_quarter_change(_category_quarters(spark, source_dir))
+
+
+def market_share_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operators' shares of each quarter's hospital-claims total, with HHI."""
+    return analytics.market_share_by_quarter(_category_quarters(spark, source_dir))
+
+
+def expense_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters far from an operator's typical hospital-claims total."""
+    return analytics.expense_outliers(_category_quarters(spark, source_dir))
+
+
+def spend_trend_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of each operator's quarterly hospital-claims total."""
+    return analytics.spend_trend_by_operator(_category_quarters(spark, source_dir))
+
+
+def forecast_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-quarter hospital-claims forecast per operator."""
+    return analytics.forecast_category_spend(_category_quarters(spark, source_dir))
+
+
+def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of operator totals per quarter."""
+    return analytics.approx_spend_quantiles(_category_quarters(spark, source_dir))
+
+
+def operator_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered operator: rows, quarters, date range, category total."""
+    wh = ensure_loaded(spark, source_dir)
+    return analytics.operator_activity(wh.read("ledger"), wh.read("registry"))
+
+
+def yearly_totals_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year and category: operators, rows, total."""
+    wh = ensure_loaded(spark, source_dir)
+    return analytics.yearly_totals_by_category(wh.read("ledger"))
+
+
+def approx_distinct_operators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct operators per quarter and category."""
+    wh = ensure_loaded(spark, source_dir)
+    return analytics.approx_distinct_operators(wh.read("ledger"))
+
+
+def approx_heavy_operators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw operator ids holding over 1% of statement rows."""
+    return analytics.approx_heavy_operators(tables.statement_rows(spark, source_dir))
+
+
+# --- registry checks ---------------------------------------------------------
+
+
+def find_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null or repeated registry ids."""
+    return registry_ops.find_key_violations(tables.operator_registry(spark, source_dir))
+
+
+def registry_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical names shared by several registry ids."""
+    wh = ensure_loaded(spark, source_dir)
+    return registry_ops.registry_name_collisions(wh.read("registry"))
+
+
+def operator_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry ids grouped by shared canonical name or tax-number root."""
+    wh = ensure_loaded(spark, source_dir)
+    return registry_ops.operator_identity_groups(
+        spark, tables.operator_registry(spark, source_dir), wh.read("registry")
+    )
+
+
+# --- statement checks --------------------------------------------------------
+
+
+def _registry_side(wh: Warehouse) -> DataFrame:
+    return bounded_broadcast(ledger_ops.registered_ids(wh.read("registry")))
+
+
+def keep_registered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines whose cleaned operator id is registered."""
+    wh = ensure_loaded(spark, source_dir)
+    return ledger_ops.keep_registered(tables.statement_rows(spark, source_dir), _registry_side(wh))
+
+
+def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines with a well-formed but unregistered operator id."""
+    wh = ensure_loaded(spark, source_dir)
+    return ledger_ops.find_orphans(tables.statement_rows(spark, source_dir), _registry_side(wh))
+
+
+def orphan_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital-claims totals dropped by the registry filter, per id and date."""
+    wh = ensure_loaded(spark, source_dir)
+    return ledger_ops.orphan_spend(
+        tables.statement_rows(spark, source_dir), _registry_side(wh), reports.category_value()
+    )
+
+
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined statement lines with the reason they were not stored."""
+    wh = ensure_loaded(spark, source_dir)
+    return wh.read("rejected_rows")
+
+
+def ledger_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file: lines, copies, rejects per reason, stored rows."""
+    wh = ensure_loaded(spark, source_dir)
+    return wh.read("ledger_quality")
+
+
+def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement lines dated in another quarter than their file."""
+    return ledger_ops.late_rows(tables.statement_rows(spark, source_dir))
+
+
+def category_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised descriptions with row counts, spellings and account codes."""
+    return ledger_ops.category_catalog(tables.statement_rows(spark, source_dir))
+
+
+def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First line per operator id text in each 50,000-line chunk of a file."""
+    from balancete.operators.ordering import keep_first_per_chunk
+
+    raw = tables.statement_rows(spark, source_dir).dropDuplicates(["file_path", "line_no"])
+    return keep_first_per_chunk(raw, ["reg_ans"])
+
+
+# --- more loads ----------------------------------------------------------------
+
+
+def load_ledger_literal_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger under the original first-per-operator-per-chunk rule."""
+    wh = ensure_loaded(spark, source_dir)
+    return loads.load_ledger_literal_dedup(tables.statement_rows(spark, source_dir), wh)
+
+
+def load_ledger_from_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger loaded from the delivered ZIP archives, in its own warehouse."""
+    ensure_loaded(spark, source_dir)
+    wh = Warehouse(spark, warehouse(spark, source_dir).path("from_archives"))
+    loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    return loads.load_ledger_from_archives(tables.statement_archives(spark, source_dir), wh)
+
+
+def load_ledger_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger loaded file batch by file batch, each file exactly once."""
+    from balancete.plans import incremental
+
+    wh = ensure_loaded(spark, source_dir)
+    return incremental.load_ledger_incremental(tables.statement_rows(spark, source_dir), wh)
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and sample of the stored registry and ledger."""
+    wh = ensure_loaded(spark, source_dir)
+    return loads.load_summary(wh)
+
+
+def refresh_and_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load registry then ledger, summarise, and return both top-ten reports."""
+    wh = run_standard_load(spark, source_dir)
+    summary = loads.load_summary(wh)
+    wh.overwrite(summary, "load_summary")
+    ledger, names = wh.read("ledger"), names_side(wh)
+    quarter = reports.top_spenders(ledger, names, as_of=REPORT_AS_OF, months=3)
+    year = reports.top_spenders(ledger, names, as_of=REPORT_AS_OF, months=12)
+    return quarter.select(F.lit("quarter").alias("REPORT"), "*").unionByName(
+        year.select(F.lit("year").alias("REPORT"), "*")
+    )
+
+
+# --- sources -------------------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive links of the listing pages, in page order."""
+    return listings.extract_links(tables.listing_pages(spark, source_dir), ".zip")
+
+
+def first_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing page's first registry-file link."""
+    return listings.first_link(tables.listing_pages(spark, source_dir), ".csv")
+
+
+def plan_downloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives of the two years before the fetch date, and registry files."""
+    return listings.plan_downloads(tables.listing_pages(spark, source_dir), as_of=DOWNLOAD_AS_OF)
+
+
+def expand_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of every CSV member of every delivered archive."""
+    return archives.expand_zip(tables.statement_archives(spark, source_dir))
+
+
+def isolate_bad_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load status of every archive and CSV member."""
+    return archives.isolate_bad_files(tables.statement_archives(spark, source_dir))
+
+
+def union_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines and archive records in one raw table."""
+    return union.union_files(
+        tables.statement_rows(spark, source_dir), tables.statement_archives(spark, source_dir)
+    )
+
+
+def select_recent_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered archives of the two years before the fetch date."""
+    year = as_date(DOWNLOAD_AS_OF).year
+    paths = tables.statement_archives(spark, source_dir).select(
+        F.col("path").alias("PATH"), period_year(fn_base_name("path")).alias("YEAR")
+    )
+    return paths.where(F.col("YEAR").between(year - 2, year - 1))
+
+
+def _all_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    archive_paths = tables.statement_archives(spark, source_dir).select(F.col("path").alias("PATH"))
+    file_paths = tables.statement_rows(spark, source_dir).select(F.col("file_path").alias("PATH"))
+    return archive_paths.unionByName(file_paths).distinct()
+
+
+def period_from_filename(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarter and year named by each archive and file name."""
+    name = fn_base_name("PATH")
+    return _all_paths(spark, source_dir).select(
+        "PATH",
+        name.alias("FILE_NAME"),
+        period_quarter(name).alias("QUARTER"),
+        period_year(name).alias("YEAR"),
+    )
+
+
+def path_base_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last path segment of archive paths, file paths and archive links."""
+    links = listings.extract_links(tables.listing_pages(spark, source_dir), ".zip").select(
+        F.col("LINK").alias("PATH")
+    )
+    paths = _all_paths(spark, source_dir).unionByName(links).distinct()
+    return paths.select("PATH", fn_base_name("PATH").alias("BASE_NAME"))
+
+
+# --- scalar functions over the landed text ---------------------------------------
+
+
+def _distinct_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.statement_rows(spark, source_dir).select(F.col("descricao").alias("DESCRICAO_RAW")).distinct()
+
+
+def strip_special(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct description with special characters deleted."""
+    return _distinct_descriptions(spark, source_dir).select(
+        "DESCRICAO_RAW", fn.strip_special("DESCRICAO_RAW").alias("STRIPPED")
+    )
+
+
+def normalize_description(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct description in its stored, normalised form."""
+    return _distinct_descriptions(spark, source_dir).select(
+        "DESCRICAO_RAW", fn.normalize_description("DESCRICAO_RAW").alias("DESCRICAO")
+    )
+
+
+def parse_decimal_comma(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct balance text parsed to decimal(30,2)."""
+    raw = tables.statement_rows(spark, source_dir)
+    texts = raw.select(F.col("vl_saldo_inicial").alias("RAW")).unionByName(
+        raw.select(F.col("vl_saldo_final").alias("RAW"))
+    ).distinct()
+    return texts.select("RAW", fn.parse_decimal_comma("RAW").alias("VALUE"))
+
+
+def parse_date_dayfirst(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct reference-date text parsed to a date."""
+    texts = tables.statement_rows(spark, source_dir).select(F.col("data").alias("RAW")).distinct()
+    return texts.select("RAW", fn.parse_date_dayfirst("RAW").alias("DATA"))
+
+
+def format_date_iso(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct reference-date text parsed and rendered as ISO text."""
+    parsed = parse_date_dayfirst(spark, source_dir)
+    return parsed.select("RAW", "DATA", fn.format_date_iso("DATA").alias("DATA_ISO"))
+
+
+def format_money_br(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct stored closing balance in Brazilian notation."""
+    wh = ensure_loaded(spark, source_dir)
+    values = wh.read("ledger").select(F.col("VL_SALDO_FINAL").alias("VALUE")).distinct()
+    return values.select("VALUE", fn.format_money_br("VALUE").alias("TEXT"))

@@ -64,3 +64,49 @@ def load_ledger(statements: DataFrame, wh: Warehouse, buckets: int | None = None
     finally:
         classified.unpersist()
     return stored
+
+
+def load_ledger_from_archives(archives: DataFrame, wh: Warehouse, buckets: int | None = None) -> DataFrame:
+    """Unpack quarterly ZIP archives and store the typed ledger from their
+    records exactly as ``load_ledger`` does from landed statement rows.
+    Unreadable archives and members without the needed header are skipped
+    and reported in the stored table ``archive_status``."""
+    from balancete.sources.archives import archive_statements, isolate_bad_files
+
+    wh.overwrite(isolate_bad_files(archives).coalesce(1), "archive_status")
+    return load_ledger(archive_statements(archives), wh, buckets)
+
+
+def load_ledger_literal_dedup(
+    statements: DataFrame, wh: Warehouse, keys: list[str] | None = None, chunk_rows: int = 50_000
+) -> DataFrame:
+    """Store the ledger under the original loader's duplicate rule (first
+    line per operator in each chunk of each file, before the checks) in
+    the table ``ledger_literal``."""
+    registry = stored_registry(wh)
+    side = bounded_broadcast(ledger_ops.registered_ids(registry))
+    rows = ledger_ops.literal_dedup_rows(statements, side, keys, chunk_rows)
+    return wh.overwrite(rows, "ledger_literal", partition_by=["DATA"])
+
+
+def load_summary(wh: Warehouse, sample_rows: int = 5) -> DataFrame:
+    """Row count and a small sample of each stored table (registry and
+    ledger); fails naming a table that is missing. Each sample row is its
+    values as text joined by ``;`` (null as empty text)."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for label, table in (("registry", "registry"), ("ledger", "ledger")):
+        if not wh.exists(table):
+            raise MissingTableError(f"cannot summarise: stored table '{table}' is missing")
+        df = wh.read(table)
+        rendered = F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+        sample = df.limit(sample_rows).agg(F.collect_list(rendered).alias("SAMPLE"))
+        parts.append(
+            sample.select(
+                F.lit(label).alias("TABLE_NAME"),
+                df.agg(F.count(F.lit(1))).scalar().alias("ROW_COUNT"),
+                "SAMPLE",
+            )
+        )
+    return parts[0].unionByName(parts[1])
