@@ -10,36 +10,23 @@ from pyspark.sql import functions as F
 from balancete.functions._cols import ColumnOrName, to_col
 
 # Day-first with one or two digits for day and month and a four-digit year,
-# or ISO year-month-day.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-
-
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    # Year 0000 is not a calendar year; strict parsing rejects 31/11 and 29/02
-    # outside leap years.
-    return F.when(y.cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+# or ISO year-month-day. Year 0000 is not a calendar year.
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
+ISO_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_date_dayfirst(col: ColumnOrName) -> Column:
     """Parse ``d/M/yyyy`` (read day first, always) or ``yyyy-MM-dd`` text.
 
-    Anything else gives null: impossible dates, two-digit years, a time
-    part, surrounding text, empty text.
+    The patterns fix the accepted shapes; Spark's strict parser then
+    rejects dates missing from the calendar (31/11, 29/02 outside leap
+    years). Anything else gives null: two-digit years, a time part,
+    surrounding text, empty text.
     """
     c = to_col(col)
-    day_first = _ymd(
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 3),
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 2),
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 1),
-    )
-    iso = _ymd(
-        F.regexp_extract(c, ISO_PATTERN, 1),
-        F.regexp_extract(c, ISO_PATTERN, 2),
-        F.regexp_extract(c, ISO_PATTERN, 3),
+    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, "d/M/yyyy")).when(
+        c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd")
     )
-    return F.when(c.rlike(DAY_FIRST_PATTERN), day_first).when(c.rlike(ISO_PATTERN), iso)
 
 
 def format_date_iso(col: ColumnOrName) -> Column:

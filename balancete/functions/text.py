@@ -29,30 +29,53 @@ def whitespace_chars() -> str:
     return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 
-def _java_class_escape(chars: str) -> str:
-    return "".join(f"\\x{{{ord(c):X}}}" for c in chars)
+def _java_class_ranges(chars: str) -> str:
+    """Character-class body for a set of code points, consecutive code
+    points merged into ranges to keep the class short."""
+    points = sorted(ord(c) for c in chars)
+    parts, start = [], None
+    for i, cp in enumerate(points):
+        if start is None:
+            start = cp
+        if i + 1 == len(points) or points[i + 1] != cp + 1:
+            parts.append(f"\\x{{{start:X}}}" if start == cp else f"\\x{{{start:X}}}-\\x{{{cp:X}}}")
+            start = None
+    return "".join(parts)
 
 
 @functools.cache
 def whitespace_class() -> str:
     """Java regex character-class body matching ``whitespace_chars``."""
-    return _java_class_escape(whitespace_chars())
+    return _java_class_ranges(whitespace_chars())
+
+
+def _kept_by_strip(ch: str) -> bool:
+    return (ch.isascii() and ch.isalnum()) or ch.isspace()
 
 
 @functools.cache
-def accent_fold_table() -> tuple[str, str]:
+def accent_fold_table(only_kept: bool = False) -> tuple[str, str]:
     """(source, target) strings for ``translate``: each code point with a
     canonical decomposition maps to the first code point of its full
-    canonical decomposition (NFD), e.g. Ç to C, Ã to A, ǖ to u."""
+    canonical decomposition (NFD), e.g. Ç to C, Ã to A, ǖ to u.
+
+    With ``only_kept`` the table holds only the code points whose folding
+    can change the result of a later ``strip_special`` (about 500 instead
+    of about 13,000): a character that strip_special deletes both before
+    and after folding needs no entry. Spark compares the table text on
+    every row, so the short table is much cheaper on large tables."""
     src, dst = [], []
     for cp in range(sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed != ch:
-            src.append(ch)
-            dst.append(decomposed[0])
+        if decomposed == ch:
+            continue
+        if only_kept and not (_kept_by_strip(decomposed[0]) or _kept_by_strip(ch)):
+            continue
+        src.append(ch)
+        dst.append(decomposed[0])
     return "".join(src), "".join(dst)
 
 
@@ -63,11 +86,25 @@ def fold_accents(col: ColumnOrName) -> Column:
     return F.translate(to_col(col), src, dst)
 
 
+@functools.cache
+def ascii_deleted_chars() -> str:
+    """ASCII characters that ``strip_special`` deletes."""
+    return "".join(chr(cp) for cp in range(128) if not _kept_by_strip(chr(cp)))
+
+
 def strip_special(col: ColumnOrName) -> Column:
     """Delete everything except ASCII letters, ASCII digits and white space
-    (as ``str.isspace`` defines it). No trimming, collapsing or case change."""
-    pattern = f"[^A-Za-z0-9{whitespace_class()}]"
-    return F.regexp_replace(to_col(col), pattern, "")
+    (as ``str.isspace`` defines it). No trimming, collapsing or case change.
+
+    ASCII punctuation is deleted with ``translate``; the regular expression,
+    much slower per character, runs only on values that still hold
+    non-ASCII characters afterwards.
+    """
+    ascii_done = F.translate(to_col(col), ascii_deleted_chars(), "")
+    pattern = f"[^A-Za-z0-9{whitespace_class()}]+"
+    return F.when(
+        ascii_done.rlike("[^\\x00-\\x7F]"), F.regexp_replace(ascii_done, pattern, "")
+    ).otherwise(ascii_done)
 
 
 def normalize_description(col: ColumnOrName) -> Column:
@@ -79,7 +116,8 @@ def normalize_description(col: ColumnOrName) -> Column:
     Idempotent, and composed and decomposed Unicode input agree because
     combining marks are removed by the strip step.
     """
-    return F.upper(strip_special(fold_accents(col)))
+    src, dst = accent_fold_table(only_kept=True)
+    return F.upper(strip_special(F.translate(to_col(col), src, dst)))
 
 
 def name_key(col: ColumnOrName) -> Column:
@@ -90,5 +128,4 @@ def name_key(col: ColumnOrName) -> Column:
 
 def strip_whitespace(col: ColumnOrName) -> Column:
     """Remove leading and trailing white space (``str.strip`` semantics)."""
-    ws = whitespace_class()
-    return F.regexp_replace(to_col(col), f"^[{ws}]+|[{ws}]+$", "")
+    return F.trim(to_col(col), F.lit(whitespace_chars()))

@@ -41,15 +41,22 @@ DESCRIPTION_LIMIT = 255
 REASONS = ["null_id", "unregistered", "bad_amount", "long_description", "duplicate"]
 
 
+def cleaned_column(name: str, prefix: str = "") -> Column:
+    """One typed ledger column computed from its raw statement field
+    (read from ``prefix + field``)."""
+    builders = {
+        "REG_ANS": lambda: clean_operator_id(f"{prefix}reg_ans"),
+        "DESCRICAO": lambda: normalize_description(f"{prefix}descricao"),
+        "VL_SALDO_FINAL": lambda: parse_decimal_comma(f"{prefix}vl_saldo_final"),
+        "VL_SALDO_INICIAL": lambda: parse_decimal_comma(f"{prefix}vl_saldo_inicial"),
+        "DATA": lambda: parse_date_dayfirst(f"{prefix}data"),
+    }
+    return builders[name]().alias(name)
+
+
 def cleaned_columns() -> list[Column]:
     """The five typed ledger columns computed from raw statement fields."""
-    return [
-        clean_operator_id("reg_ans").alias("REG_ANS"),
-        normalize_description("descricao").alias("DESCRICAO"),
-        parse_decimal_comma("vl_saldo_final").alias("VL_SALDO_FINAL"),
-        parse_decimal_comma("vl_saldo_inicial").alias("VL_SALDO_INICIAL"),
-        parse_date_dayfirst("data").alias("DATA"),
-    ]
+    return [cleaned_column(name) for name in LEDGER_COLUMNS]
 
 
 def clean_statements(raw: DataFrame) -> DataFrame:
@@ -87,16 +94,21 @@ def precheck_reason() -> Column:
 
 
 def content_salt(buckets: int) -> Column:
-    """A hash of the five cleaned columns in [0, buckets)."""
-    return F.pmod(F.xxhash64(*LEDGER_COLUMNS), F.lit(buckets))
+    """A hash in [0, buckets) of the cleaned id and balances.
+
+    Rows equal in all five cleaned columns are equal in these, so they get
+    the same salt; the description is left out so that its (costly)
+    normalisation can run after the shuffle, at full parallelism.
+    """
+    return F.pmod(F.xxhash64("REG_ANS", "VL_SALDO_FINAL", "VL_SALDO_INICIAL"), F.lit(buckets))
 
 
 def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int) -> DataFrame:
     """One row per distinct (file_path, line_no) with cleaned values and
     ``REASON``, the first reason the row is not stored (null when stored).
 
-    Output columns: ``file_path``, ``line_no``, ``COPIES`` (how often the
-    line was landed), the raw ``raw_data``, ``raw_reg_ans``,
+    Output columns: ``file_path``, ``line_no``, ``REPEATED`` (the line was
+    landed more than once), the raw ``raw_data``, ``raw_reg_ans``,
     ``raw_vl_saldo_inicial``, ``raw_vl_saldo_final``, the five ledger
     columns, ``REASON``.
 
@@ -104,41 +116,46 @@ def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int)
     whose five cleaned values equal those of a passing row with a smaller
     (file_path, line_no); of each such group exactly the smallest is kept,
     so the result does not depend on file order or partitioning.
+
+    After the single exchange, one window ordered by (file_path, line_no)
+    within each group of equal cleaned values does all the rest in one
+    sort: copies of a line are neighbours (``lag``/``lead``), and a running
+    minimum gives the first passing position of the group.
     """
     # Spark resolves names case-insensitively, so raw fields travel under
     # a prefix next to the typed columns of the same name.
-    raw_cols = [f"raw_{c}" for c in ("data", "reg_ans", "vl_saldo_inicial", "vl_saldo_final")]
-    cleaned = with_registration(
-        raw.select(
-            "file_path",
-            "line_no",
-            *[F.col(c[4:]).alias(c) for c in raw_cols],
-            *cleaned_columns(),
-        ),
+    raw_cols = [f"raw_{c}" for c in ("data", "reg_ans", "vl_saldo_inicial", "vl_saldo_final", "descricao")]
+    cheap = [cleaned_column(c) for c in LEDGER_COLUMNS if c != "DESCRICAO"]
+    staged = with_registration(
+        raw.select("file_path", "line_no", *[F.col(c[4:]).alias(c) for c in raw_cols], *cheap),
         registry_side,
-    )
-    staged = cleaned.withColumn("_salt", content_salt(buckets)).withColumn("_reason", precheck_reason())
-    partitioned = staged.repartition("DATA", "_salt")
-
-    # Copies of one line are identical, so they share DATA and salt and the
-    # grouping below is satisfied by the partitioning: no second exchange.
-    value_cols = raw_cols + [c for c in LEDGER_COLUMNS if c != "DATA"] + ["_reason"]
-    lines = partitioned.groupBy("DATA", "_salt", "file_path", "line_no").agg(
-        F.count(F.lit(1)).alias("COPIES"), *[F.first(c).alias(c) for c in value_cols]
+    ).withColumn("_salt", content_salt(buckets))
+    partitioned = (
+        staged.repartition("DATA", "_salt")
+        .withColumn("DESCRICAO", cleaned_column("DESCRICAO", prefix="raw_"))
+        .withColumn("_reason", precheck_reason())
     )
 
     position = F.struct("file_path", "line_no")
-    same_content = Window.partitionBy("DATA", "_salt", *[c for c in LEDGER_COLUMNS if c != "DATA"])
-    first_valid = F.min(F.when(F.col("_reason").isNull(), position)).over(same_content)
+    same_content = Window.partitionBy("DATA", "_salt", *[c for c in LEDGER_COLUMNS if c != "DATA"]).orderBy(
+        "file_path", "line_no"
+    )
+    windowed = partitioned.select(
+        "*",
+        F.lag(position).over(same_content).alias("_prev"),
+        F.lead(position).over(same_content).alias("_next"),
+        F.min(F.when(F.col("_reason").isNull(), position)).over(same_content).alias("_first_valid"),
+    )
+    first_copy = windowed.where(F.col("_prev").isNull() | (F.col("_prev") != position))
     reason = F.coalesce(
         F.col("_reason"),
-        F.when(position != first_valid, F.lit("duplicate")),
+        F.when(position != F.col("_first_valid"), F.lit("duplicate")),
     )
-    return lines.select(
+    return first_copy.select(
         "file_path",
         "line_no",
-        "COPIES",
-        *raw_cols,
+        F.coalesce(F.col("_next") == position, F.lit(False)).alias("REPEATED"),
+        *raw_cols[:4],
         *LEDGER_COLUMNS,
         reason.alias("REASON"),
     )
@@ -175,7 +192,7 @@ def ledger_quality_report(classified: DataFrame) -> DataFrame:
     no_date = kept & F.col("DATA").isNull()
     return classified.groupBy(F.col("file_path").alias("FILE_PATH")).agg(
         F.count(F.lit(1)).alias("LINES"),
-        count_if(F.col("COPIES") > 1).alias("LANDED_TWICE"),
+        count_if(F.col("REPEATED")).alias("LANDED_TWICE"),
         count_if(reason == "null_id").alias("NULL_ID"),
         count_if(reason == "unregistered").alias("UNREGISTERED"),
         count_if(reason == "bad_amount").alias("BAD_AMOUNT"),
