@@ -42,15 +42,24 @@ def loaded_files(wh: Warehouse) -> DataFrame | None:
 
 
 def committed_ledger(wh: Warehouse) -> DataFrame:
-    """The incrementally loaded ledger: rows of committed batches only."""
+    """The incrementally loaded ledger: rows of committed batches only.
+
+    Only the folders of committed batches are read, so whatever a stopped
+    batch left behind is never seen."""
     from balancete.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
 
     manifests = _manifests(wh)
     if manifests is None:
         return wh.spark.createDataFrame([], LEDGER_SCHEMA)
-    batches = manifests.select("batch").distinct()
-    rows = wh.spark.read.parquet(wh.path(f"{TABLE}/rows"))
-    return rows.join(F.broadcast(batches), "batch", "left_semi").select(*LEDGER_COLUMNS)
+    # One number per committed batch reaches the driver.
+    batches = sorted(r.batch for r in manifests.select("batch").distinct().collect())
+    root = wh.path(f"{TABLE}/rows")
+    rows = (
+        wh.spark.read.schema(f"{LEDGER_SCHEMA}, batch int")
+        .option("basePath", root)
+        .parquet(*[f"{root}/batch={b}" for b in batches])
+    )
+    return rows.select(*LEDGER_COLUMNS)
 
 
 def _null_safe_anti(new: DataFrame, old: DataFrame) -> DataFrame:
