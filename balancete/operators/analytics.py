@@ -252,3 +252,13 @@ def approx_heavy_operators(raw: DataFrame, share: float = 0.01) -> DataFrame:
     total = raw.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("ROWS_EST") > F.lit(share) * total)
 
+
+
+# DuckDB SQL over ``statement_rows``: raw ids holding over 1% of all rows,
+# counted exactly (tests ``approx_heavy_operators``).
+HEAVY_OPERATORS_SQL = """
+SELECT reg_ans AS REG_ANS_RAW, CAST(count(*) AS BIGINT) AS ROWS_EST
+FROM statement_rows
+GROUP BY reg_ans
+HAVING count(*) > 0.01 * (SELECT count(*) FROM statement_rows)
+"""

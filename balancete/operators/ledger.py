@@ -321,3 +321,34 @@ def literal_dedup_rows(
     survivors = keep_first_per_chunk(lines, keys, chunk_rows)
     checked = with_registration(survivors, registry_side)
     return checked.where(precheck_reason().isNull()).select(*LEDGER_COLUMNS)
+
+
+# DuckDB SQL over the landed tables: distinct statement lines with their
+# cleaned id, and the ids the registry load stores.
+_CLEAN_LINES_SQL = """
+WITH stored_ids AS (
+  SELECT DISTINCT CAST(trim(registro_ans) AS INTEGER) AS id
+  FROM operator_registry
+  WHERE regexp_full_match(trim(registro_ans), '[0-9]+')
+    AND TRY_CAST(trim(registro_ans) AS HUGEINT) <= 2147483647
+    AND (razao_social IS NULL OR length(razao_social) <= 255)),
+lines AS (SELECT DISTINCT file_path, line_no, reg_ans FROM statement_rows),
+cleaned AS (
+  SELECT file_path AS FILE_PATH, line_no AS LINE_NO,
+         CASE WHEN regexp_full_match(trim(reg_ans), '[0-9]+')
+                AND TRY_CAST(trim(reg_ans) AS HUGEINT) <= 2147483647
+              THEN CAST(trim(reg_ans) AS INTEGER) END AS REG_ANS
+  FROM lines)
+"""
+
+# Statement lines whose cleaned id is registered (tests ``keep_registered``).
+REGISTERED_LINES_SQL = _CLEAN_LINES_SQL + """
+SELECT FILE_PATH, LINE_NO, REG_ANS FROM cleaned WHERE REG_ANS IN (SELECT id FROM stored_ids)
+"""
+
+# Statement lines with a well-formed id missing from the registry (tests
+# ``find_orphans``).
+ORPHAN_LINES_SQL = _CLEAN_LINES_SQL + """
+SELECT FILE_PATH, LINE_NO, REG_ANS FROM cleaned
+WHERE REG_ANS IS NOT NULL AND REG_ANS NOT IN (SELECT id FROM stored_ids)
+"""

@@ -58,3 +58,19 @@ def keep_first_per_chunk(
         file_col, line_col
     )
     return numbered.join(firsts, [file_col, line_col], "left_semi").drop("ordinal", "_chunk")
+
+
+# DuckDB SQL over ``statement_rows``: the first line per raw operator id in
+# each 50,000-line chunk of each file (tests ``keep_first_per_chunk`` as the
+# original loader's rule).
+FIRST_PER_CHUNK_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM statement_rows),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1) // 50000 AS chunk
+  FROM lines),
+firsts AS (
+  SELECT file_path, chunk, reg_ans, min(line_no) AS line_no FROM numbered GROUP BY file_path, chunk, reg_ans)
+SELECT n.file_path, n.line_no, n.data, n.reg_ans, n.cd_conta_contabil, n.descricao,
+       n.vl_saldo_inicial, n.vl_saldo_final
+FROM numbered n JOIN firsts f ON n.file_path = f.file_path AND n.line_no = f.line_no
+"""

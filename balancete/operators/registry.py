@@ -138,3 +138,20 @@ def operator_identity_groups(spark, raw: DataFrame, registry: DataFrame) -> Data
         F.col("component").alias("GROUP_ID"),
         "GROUP_SIZE",
     )
+
+
+# DuckDB SQL over the landed table ``operator_registry`` stating the
+# primary-key check, used to test ``find_key_violations``.
+KEY_VIOLATIONS_SQL = """
+WITH ids AS (
+  SELECT CASE WHEN regexp_full_match(trim(registro_ans), '[0-9]+')
+                AND TRY_CAST(trim(registro_ans) AS HUGEINT) <= 2147483647
+              THEN CAST(trim(registro_ans) AS INTEGER) END AS REGISTRO_ANS
+  FROM operator_registry)
+SELECT REGISTRO_ANS,
+       CASE WHEN REGISTRO_ANS IS NULL THEN 'null' ELSE 'repeated' END AS KIND,
+       CAST(count(*) AS BIGINT) AS ROWS
+FROM ids
+GROUP BY REGISTRO_ANS
+HAVING REGISTRO_ANS IS NULL OR count(*) > 1
+"""

@@ -441,3 +441,39 @@ def format_money_br(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = ensure_loaded(spark, source_dir)
     values = wh.read("ledger").select(F.col("VL_SALDO_FINAL").alias("VALUE")).distinct()
     return values.select("VALUE", fn.format_money_br("VALUE").alias("TEXT"))
+
+
+# DuckDB SQL over the landed tables for the queries above whose result plain
+# SQL states exactly; tests compare each query with its SQL.
+PERIOD_FROM_FILENAME_SQL = r"""
+WITH paths AS (
+  SELECT path AS PATH FROM statement_archives UNION SELECT file_path FROM statement_rows),
+named AS (SELECT PATH, regexp_extract(PATH, '[^/]*$') AS FILE_NAME FROM paths)
+SELECT PATH, FILE_NAME,
+       CASE WHEN regexp_matches(FILE_NAME, '^[1-4]T[0-9]{4}\.') THEN CAST(substr(FILE_NAME, 1, 1) AS INTEGER) END AS QUARTER,
+       CASE WHEN regexp_matches(FILE_NAME, '^[1-4]T[0-9]{4}\.') THEN CAST(substr(FILE_NAME, 3, 4) AS INTEGER) END AS YEAR
+FROM named
+"""
+
+SELECT_RECENT_YEARS_SQL = r"""
+WITH named AS (SELECT path AS PATH, regexp_extract(path, '[^/]*$') AS FILE_NAME FROM statement_archives)
+SELECT PATH, CAST(substr(FILE_NAME, 3, 4) AS INTEGER) AS YEAR
+FROM named
+WHERE regexp_matches(FILE_NAME, '^[1-4]T[0-9]{4}\.')
+  AND CAST(substr(FILE_NAME, 3, 4) AS INTEGER) BETWEEN 2023 AND 2024
+"""
+
+STRIP_SPECIAL_SQL = r"""
+SELECT DISTINCT descricao AS DESCRICAO_RAW,
+       regexp_replace(descricao, '[^a-zA-Z0-9\s\x0b\p{Z}\x1c-\x1f\x85]', '', 'g') AS STRIPPED
+FROM statement_rows
+"""
+
+PARSE_DATE_DAYFIRST_SQL = r"""
+SELECT DISTINCT data AS RAW,
+  CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND NOT suffix(data, '/0000')
+         THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE)
+       WHEN regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT prefix(data, '0000')
+         THEN CAST(try_strptime(data, '%Y-%m-%d') AS DATE) END AS DATA
+FROM statement_rows
+"""
