@@ -1,4 +1,4 @@
-"""Plain-Python reference of the cleaning rules, the loads and the reports.
+"""Plain-Python version of the cleaning rules, the loads and the reports.
 
 Row-at-a-time and single-process on purpose: it restates each rule in the
 most direct way so that the Spark plans can be checked against it on small

@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL over the same landed tables."""
+"""Queries against their DuckDB SQL over the same landed tables."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Scalar cleaning functions: fixed edge cases, and every distinct landed
-value against the plain-Python reference."""
+value against the plain-Python version in brute.py."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def odd_rows(spark, data_root):
     return spark.read.parquet(path)
 
 
-def test_every_description_matches_reference(odd_rows):
+def test_every_description_matches_plain_python(odd_rows):
     rows = odd_rows.select("descricao").distinct().select(
         "descricao", fn.strip_special("descricao").alias("s"), fn.normalize_description("descricao").alias("n")
     ).collect()
@@ -93,7 +93,7 @@ def test_every_description_matches_reference(odd_rows):
         assert r.n == brute.normalize(r.descricao), r.descricao
 
 
-def test_every_amount_matches_reference(odd_rows):
+def test_every_amount_matches_plain_python(odd_rows):
     values = odd_rows.select(F.col("vl_saldo_final").alias("v")).unionByName(
         odd_rows.select(F.col("vl_saldo_inicial").alias("v"))
     ).distinct()
@@ -101,7 +101,7 @@ def test_every_amount_matches_reference(odd_rows):
         assert r.d == brute.parse_decimal(r.v), r.v
 
 
-def test_every_date_and_id_matches_reference(odd_rows):
+def test_every_date_and_id_matches_plain_python(odd_rows):
     for r in odd_rows.select("data").distinct().select("data", fn.parse_date_dayfirst("data").alias("d")).collect():
         assert r.d == brute.parse_date(r.data), r.data
     for r in odd_rows.select("reg_ans").distinct().select("reg_ans", fn.clean_operator_id("reg_ans").alias("i")).collect():

@@ -1,5 +1,5 @@
-"""The ledger load and the top-ten reports against the plain-Python
-reference, on the landed tables and on their copy with odd rows."""
+"""The ledger load and the top-ten reports against the plain-Python version
+in brute.py, on the landed tables and on their copy with odd rows."""
 
 from __future__ import annotations
 
@@ -18,14 +18,6 @@ from balancete.sources import tables
 AS_OF = dt.date(2025, 1, 1)
 
 
-def _sources(data_root):
-    out = [f"{data_root}/sf0.01"]
-    odd = f"{data_root}/odd"
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def loaded(request, spark, data_root, scratch):
     source = f"{data_root}/{request.param}"
@@ -41,20 +33,20 @@ def loaded(request, spark, data_root, scratch):
     return wh, reg, classified
 
 
-def test_registry_matches_reference(loaded):
+def test_registry_matches_plain_python(loaded):
     wh, reg, _ = loaded
     got = {r.REGISTRO_ANS: (r.RAZAO_SOCIAL, r.CANONICAL_NAME) for r in wh.read("registry").collect()}
     assert got == reg
 
 
-def test_ledger_matches_reference(loaded):
+def test_ledger_matches_plain_python(loaded):
     wh, _, classified = loaded
     got = [tuple(r) for r in wh.read("ledger").select(*ledger_ops.LEDGER_COLUMNS).collect()]
     assert len(got) == len(set(got))
     assert set(got) == brute.ledger(classified)
 
 
-def test_rejected_rows_match_reference(loaded):
+def test_rejected_rows_match_plain_python(loaded):
     wh, _, classified = loaded
     got = {(r.FILE_PATH, r.LINE_NO): r.REASON for r in wh.read("rejected_rows").collect()}
     expected = {key: reason for key, (_, reason) in classified.items() if reason is not None}
@@ -71,7 +63,7 @@ def test_quality_report_laws(loaded):
 
 
 @pytest.mark.parametrize("months,by_date", [(3, True), (12, True), (3, False), (12, False)])
-def test_top_reports_match_reference(loaded, months, by_date):
+def test_top_reports_match_plain_python(loaded, months, by_date):
     wh, reg, classified = loaded
     names = reports.registry_names(wh.read("registry"))
     got = reports.top_spenders(wh.read("ledger"), names, as_of=AS_OF, months=months, by_date=by_date)
@@ -88,7 +80,7 @@ def test_load_does_not_depend_on_partitioning(spark, loaded, scratch, data_root)
     loads.load_ledger(shuffled, other, buckets=3)
     first = Warehouse(spark, f"{scratch}/load-sf0.01")
     if not first.exists("ledger"):
-        pytest.skip("reference load not present")
+        pytest.skip("first load not present")
     a = first.read("ledger").exceptAll(other.read("ledger")).count()
     b = other.read("ledger").exceptAll(first.read("ledger")).count()
     assert a == b == 0
