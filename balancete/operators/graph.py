@@ -1,13 +1,14 @@
-"""Connected components by min-label propagation on a membership graph.
-
-Links are given as memberships (node, key): two nodes are linked when they
-share a key. Rather than emitting every pair of nodes that share a key
-(quadratic in the size of a key's group), each round sends labels through
-the keys: a key takes the least label of its members, a node the least label
-of its keys. Every round is two aggregations and two joins on the cluster;
-the number of rounds grows with the longest chain of links, not with the
-data. Labels are checkpointed to the shared checkpoint folder every round
-so lineage stays short and a lost executor costs one round.
+"""Connected components of a link graph, in rounds that grow with the
+logarithm of the longest chain.
+
+Every node points at a parent with a label no larger than its own. A round
+lets each link hook the larger of its two parents onto the smaller one and
+then jumps every pointer to its parent's parent, which halves the depth of
+the trees. Each round is a few joins and partial aggregations on the
+cluster; a hot node's offers collapse before the shuffle. Rounds go on until
+no pointer changes. The pointers are checkpointed to the shared checkpoint
+folder each round, so lineage stays short and a lost executor costs one
+round.
 """
 
 from __future__ import annotations
@@ -17,35 +18,57 @@ from pyspark.sql import functions as F
 
 from balancete.session import checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
-def connected_components(
-    spark: SparkSession,
-    nodes: DataFrame,
-    memberships: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
-) -> DataFrame:
-    """(node, component): ``component`` is the least node id reachable
-    through shared keys. ``nodes`` has one column ``node``; ``memberships``
-    has ``node`` and ``key``. Raises when ``max_rounds`` do not converge."""
+def components_of_links(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(node, component) for every node on a link; ``links`` has columns
+    ``a`` and ``b``, in either order. ``component`` is the least node of the
+    connected component. No links give no rows."""
     checkpoint_dir(spark)
-    links = memberships.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new_label"),
-                F.col("label").alias("old_label"),
-            )
-            .checkpoint()
+    links = (
+        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .distinct()
+        .checkpoint()
+    )
+    parents = (
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("parent"))
+        .groupBy("node")
+        .agg(F.min("parent").alias("parent"))
+        .checkpoint()
+    )
+    while True:
+        left = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
+        right = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
+        ends = links.join(left, "a").join(right, "b").where("pa != pb")
+        low = F.least("pa", "pb")
+        offers = ends.select(F.explode(F.array("a", "b", "pa", "pb")).alias("node"), low.alias("offer"))
+        offers = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        hooked = parents.join(offers, "node", "left").select(
+            "node",
+            F.col("parent").alias("old"),
+            F.least("parent", F.coalesce("offer", "parent")).alias("parent"),
         )
-        changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        hooked = hooked.checkpoint()
+        up = hooked.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        jumped = hooked.join(up, "parent").select("node", "old", F.col("grandparent").alias("parent")).checkpoint()
+        changed = not jumped.where("old != parent").isEmpty()
+        parents = jumped.select("node", "parent")
+        if not changed:
+            return parents.withColumnRenamed("parent", "component")
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(node, component) where two nodes are linked when they share a key.
+
+    ``nodes`` has one column ``node``; ``memberships`` has ``node`` and
+    ``key``. Each member is linked to the least member of its key, never to
+    every other one. Nodes without a shared key are their own component."""
+    least = memberships.groupBy("key").agg(F.min("node").alias("a"))
+    links = memberships.join(least, "key").select("a", F.col("node").alias("b")).where("a != b")
+    found = components_of_links(spark, links)
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )

@@ -3,8 +3,9 @@
 ``source_dir`` is a landing folder holding the raw tables
 (``statement_rows``, ``operator_registry``, ``statement_archives``,
 ``listing_pages``) as Parquet. Reports run over the typed tables stored in
-the warehouse for that folder (see ``warehouse.for_source``); the first
-report of a session loads them, later ones reuse them.
+the warehouse for that folder (see ``published``); the first report loads
+them, and later ones, in any session, reuse them while the input files are
+the same.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from balancete.operators import analytics, reports
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import registry as registry_ops
 from balancete.operators.joins import bounded_broadcast
-from balancete.plans import loads
-from balancete.plans.warehouse import Warehouse, for_source
+from balancete.plans import loads, published
+from balancete.plans.warehouse import Warehouse, source_root
 from balancete.sources import archives, listings, tables, union
 
 # Report date of the bundled spending reports.
@@ -29,30 +30,41 @@ REPORT_AS_OF = "2025-01-01"
 # Fetch date of the bundled download plan (the listings were fetched in June 2025).
 DOWNLOAD_AS_OF = "2025-06-01"
 
-_loaded_in_session: set[tuple[str, str]] = set()
+LEDGER_INPUT = ("operator_registry", "statement_rows")
 
 
-def _session_key(wh: Warehouse) -> tuple[str, str]:
-    return (wh.spark.sparkContext.applicationId, wh.root)
+def ensure_loaded(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The stored registry and ledger of ``source_dir``, loaded now unless a
+    published load of the same input files exists."""
+    source_print = published.fingerprint(spark, source_dir, *LEDGER_INPUT)
+    return published.newest(spark, source_dir, "ledger", source_print) or run_standard_load(
+        spark, source_dir, source_print
+    )
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return for_source(spark, source_dir)
+def ensure_registry(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The stored registry of ``source_dir``; never touches the statements."""
+    source_print = published.fingerprint(spark, source_dir, "operator_registry")
+    return published.newest(spark, source_dir, "registry", source_print) or run_registry_load(
+        spark, source_dir, source_print
+    )
 
 
-def ensure_loaded(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Load registry and ledger from ``source_dir`` once per session."""
-    wh = warehouse(spark, source_dir)
-    if _session_key(wh) not in _loaded_in_session:
-        run_standard_load(spark, source_dir, wh)
+def run_registry_load(spark: SparkSession, source_dir: str, source_print: str | None = None) -> Warehouse:
+    source_print = source_print or published.fingerprint(spark, source_dir, "operator_registry")
+    wh = published.new_load(spark, source_dir)
+    loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    published.publish(wh, source_dir, "registry", source_print)
     return wh
 
 
-def run_standard_load(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> Warehouse:
-    wh = wh or warehouse(spark, source_dir)
+def run_standard_load(spark: SparkSession, source_dir: str, source_print: str | None = None) -> Warehouse:
+    """Load registry, then ledger, into one new folder and publish it."""
+    source_print = source_print or published.fingerprint(spark, source_dir, *LEDGER_INPUT)
+    wh = published.new_load(spark, source_dir)
     loads.load_registry(tables.operator_registry(spark, source_dir), wh)
     loads.load_ledger(tables.statement_rows(spark, source_dir), wh)
-    _loaded_in_session.add(_session_key(wh))
+    published.publish(wh, source_dir, "ledger", source_print)
     return wh
 
 
@@ -65,8 +77,7 @@ def names_side(wh: Warehouse) -> DataFrame:
 
 def load_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed registry, stored; one row per id with its canonical name."""
-    wh = warehouse(spark, source_dir)
-    return loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    return run_registry_load(spark, source_dir).read("registry")
 
 
 def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,13 +222,13 @@ def find_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def registry_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Canonical names shared by several registry ids."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = ensure_registry(spark, source_dir)
     return registry_ops.registry_name_collisions(wh.read("registry"))
 
 
 def operator_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registry ids grouped by shared canonical name or tax-number root."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = ensure_registry(spark, source_dir)
     return registry_ops.operator_identity_groups(
         spark, tables.operator_registry(spark, source_dir), wh.read("registry")
     )
@@ -232,19 +243,19 @@ def _registry_side(wh: Warehouse) -> DataFrame:
 
 def keep_registered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statement lines whose cleaned operator id is registered."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = ensure_registry(spark, source_dir)
     return ledger_ops.keep_registered(tables.statement_rows(spark, source_dir), _registry_side(wh))
 
 
 def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statement lines with a well-formed but unregistered operator id."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = ensure_registry(spark, source_dir)
     return ledger_ops.find_orphans(tables.statement_rows(spark, source_dir), _registry_side(wh))
 
 
 def orphan_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hospital-claims totals dropped by the registry filter, per id and date."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = ensure_registry(spark, source_dir)
     return ledger_ops.orphan_spend(
         tables.statement_rows(spark, source_dir), _registry_side(wh), reports.category_value()
     )
@@ -285,23 +296,22 @@ def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_ledger_literal_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger under the original first-per-operator-per-chunk rule."""
-    wh = ensure_loaded(spark, source_dir)
+    wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
     return loads.load_ledger_literal_dedup(tables.statement_rows(spark, source_dir), wh)
 
 
 def load_ledger_from_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger loaded from the delivered ZIP archives, in its own warehouse."""
-    ensure_loaded(spark, source_dir)
-    wh = Warehouse(spark, warehouse(spark, source_dir).path("from_archives"))
-    loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    """Ledger loaded from the delivered ZIP archives, in a folder of its own."""
+    wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
     return loads.load_ledger_from_archives(tables.statement_archives(spark, source_dir), wh)
 
 
 def load_ledger_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger loaded file batch by file batch, each file exactly once."""
+    """Ledger loaded as files land, each file exactly once."""
     from balancete.plans import incremental
 
-    wh = ensure_loaded(spark, source_dir)
+    registry = ensure_registry(spark, source_dir)
+    wh = Warehouse(spark, f"{source_root(spark, source_dir)}/incremental", parent=registry)
     return incremental.load_ledger_incremental(tables.statement_rows(spark, source_dir), wh)
 
 

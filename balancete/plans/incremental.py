@@ -1,110 +1,113 @@
 """Incremental ledger load: each landed file is loaded exactly once.
 
-Files are loaded in batches. A batch writes its new ledger rows under
-``ledger_incremental/rows/batch=<n>`` and then its manifest, the list of its
-files, under ``ledger_incremental/manifest/batch=<n>``. The manifest is the
-commit record: readers see only the rows of batches whose manifest was
-committed, and the files of committed batches are the loaded files. A run
-stopped after writing rows but before the manifest left an uncommitted
-batch; the next run takes the same batch number again and overwrites it, so
-nothing is lost or stored twice.
+A batch writes its new ledger rows and the list of its files into folders of
+its own, and then commits by creating the marker ``commits/<number>-...``.
+Readers see committed batches only, and the files of committed batches are
+the loaded files. A run that stops at any point before the marker leaves
+nothing that a later run reads, so its files are simply loaded again.
+
+A batch number can be claimed once: its claim file is created only if absent.
+Of two runs that load at the same time, the second finds the number claimed
+or a new commit, and stops with ``ConcurrentLoadError`` before it has
+committed anything. A claim without a commit only skips a number.
 
 Whole-row dedup spans the stored table: a batch keeps only rows not already
-stored (null-safe anti join on the five columns). After all files are
+stored, compared within the dates the batch touches. After all files are
 loaded, in any batching, the table equals the full ``load_ledger`` output.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators import ledger as ledger_ops
-from balancete.operators.joins import bounded_broadcast
 from balancete.plans.loads import date_buckets, stored_registry
-from balancete.plans.warehouse import Warehouse, path_exists
+from balancete.plans.warehouse import Warehouse, create_marker, list_names
 
 TABLE = "ledger_incremental"
 
 
-def _manifests(wh: Warehouse) -> DataFrame | None:
-    path = wh.path(f"{TABLE}/manifest")
-    if not path_exists(wh.spark, path):
-        return None
-    return wh.spark.read.parquet(path)
+class ConcurrentLoadError(RuntimeError):
+    """Another run committed a batch while this one was loading."""
+
+
+def committed_batches(wh: Warehouse) -> list[str]:
+    """Folder names of the committed batches, oldest first."""
+    names = list_names(wh.spark, wh.path(f"{TABLE}/commits"))
+    return [n.split("-", 1)[1] for n in sorted(names) if "-" in n]
 
 
-def loaded_files(wh: Warehouse) -> DataFrame | None:
-    """(file_path, batch) of every committed batch, or None before the first."""
-    return _manifests(wh)
+def loaded_files(wh: Warehouse) -> DataFrame:
+    """``file_path`` of every file in a committed batch."""
+    paths = [wh.path(f"{TABLE}/batches/{b}/files") for b in committed_batches(wh)]
+    if not paths:
+        return wh.spark.createDataFrame([], "file_path string")
+    return wh.spark.read.schema("file_path string").parquet(*paths)
 
 
 def committed_ledger(wh: Warehouse) -> DataFrame:
-    """The incrementally loaded ledger: rows of committed batches only.
-
-    Only the folders of committed batches are read, so whatever a stopped
-    batch left behind is never seen."""
-    from balancete.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
-
-    manifests = _manifests(wh)
-    if manifests is None:
-        return wh.spark.createDataFrame([], LEDGER_SCHEMA)
-    # One number per committed batch reaches the driver.
-    batches = sorted(r.batch for r in manifests.select("batch").distinct().collect())
-    root = wh.path(f"{TABLE}/rows")
-    rows = (
-        wh.spark.read.schema(f"{LEDGER_SCHEMA}, batch int")
-        .option("basePath", root)
-        .parquet(*[f"{root}/batch={b}" for b in batches])
-    )
-    return rows.select(*LEDGER_COLUMNS)
-
-
-def _null_safe_anti(new: DataFrame, old: DataFrame) -> DataFrame:
-    cond = reduce(
-        lambda a, b: a & b,
-        [new[c].eqNullSafe(old[c]) for c in ledger_ops.LEDGER_COLUMNS],
-    )
-    return new.join(old, cond, "left_anti")
-
-
-def load_batch(statements: DataFrame, wh: Warehouse, files: list[str], batch: int, buckets: int | None = None) -> None:
-    """Load the rows of ``files`` as batch number ``batch`` and commit it."""
+    """The incrementally loaded ledger: rows of committed batches only."""
     spark = wh.spark
-    registry = stored_registry(wh)
-    side = bounded_broadcast(ledger_ops.registered_ids(registry))
-    rows = statements.where(F.col("file_path").isin(files))
+    batches = committed_batches(wh)
+    if not batches:
+        return spark.createDataFrame([], ledger_ops.LEDGER_SCHEMA)
+    parts = [
+        spark.read.schema(ledger_ops.LEDGER_SCHEMA)
+        .parquet(wh.path(f"{TABLE}/batches/{b}/rows"))
+        .select(*ledger_ops.LEDGER_COLUMNS)
+        for b in batches
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _not_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``stored`` lacks; only the dates of ``new`` are
+    read from the stored table."""
+    dates = new.select(F.col("DATA").alias("_date")).distinct()
+    near = stored.join(dates, F.col("DATA").eqNullSafe(F.col("_date")), "left_semi")
+    same = [new[c].eqNullSafe(near[c]) for c in ledger_ops.LEDGER_COLUMNS]
+    return new.join(near, reduce(lambda a, b: a & b, same), "left_anti")
+
+
+def load_batch(statements: DataFrame, files: DataFrame, wh: Warehouse, buckets: int | None = None) -> None:
+    """Load the rows of ``files`` (one column ``file_path``) and commit."""
+    planned = committed_batches(wh)
+    number = len(list_names(wh.spark, wh.path(f"{TABLE}/claims")))
+    batch = uuid.uuid4().hex
+    folder = wh.path(f"{TABLE}/batches/{batch}")
+    files.write.parquet(f"{folder}/files")
+    files = wh.spark.read.schema("file_path string").parquet(f"{folder}/files")
+    side = ledger_ops.registered_ids(stored_registry(wh))
+    rows = statements.join(files, "file_path", "left_semi")
     classified = ledger_ops.classify_statements(rows, side, date_buckets(wh, buckets))
-    new_rows = ledger_ops.stored_rows(classified)
-    previous = committed_ledger(wh)
-    fresh = _null_safe_anti(new_rows, previous)
-    fresh.write.mode("overwrite").partitionBy("DATA").parquet(wh.path(f"{TABLE}/rows/batch={batch}"))
-    manifest = spark.createDataFrame([(f,) for f in files], "file_path string")
-    manifest.coalesce(1).write.mode("overwrite").parquet(wh.path(f"{TABLE}/manifest/batch={batch}"))
+    new_rows = ledger_ops.stored_rows(classified).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = _not_stored(new_rows, committed_ledger(wh)) if planned else new_rows
+        fresh.write.partitionBy("DATA").parquet(f"{folder}/rows")
+    finally:
+        new_rows.unpersist()
+    if committed_batches(wh) != planned or not create_marker(wh.spark, wh.path(f"{TABLE}/claims/{number}")):
+        raise ConcurrentLoadError(f"batch {number} was committed by another run; run the load again")
+    create_marker(wh.spark, wh.path(f"{TABLE}/commits/{number:09d}-{batch}"))
 
 
 def load_ledger_incremental(
-    statements: DataFrame, wh: Warehouse, batch_files: int = 2, max_batches: int | None = None
+    statements: DataFrame, wh: Warehouse, batch_files: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
-    """Load the statement files not yet loaded, ``batch_files`` per batch,
-    committing each batch; returns the committed ledger. ``max_batches``
-    stops early (the next run continues where this one stopped)."""
+    """Load the statement files not yet loaded and return the committed
+    ledger. All pending files form one batch; ``batch_files`` cuts smaller
+    ones. ``max_batches`` stops early (the next run continues there)."""
     stored_registry(wh)
-    done = loaded_files(wh)
-    files = statements.select("file_path").distinct()
-    if done is not None:
-        files = files.join(done.select("file_path"), "file_path", "left_anti")
-    # Only the names of pending files reach the driver, to cut batches.
-    pending = sorted(r.file_path for r in files.collect())
-    next_batch = 0
-    if done is not None:
-        last = done.agg(F.max("batch")).first()[0]
-        next_batch = 0 if last is None else int(last) + 1
-    for i in range(0, len(pending), batch_files):
-        if max_batches is not None and i // batch_files >= max_batches:
+    done = 0
+    while max_batches is None or done < max_batches:
+        pending = statements.select("file_path").distinct().join(loaded_files(wh), "file_path", "left_anti")
+        if pending.isEmpty():
             break
-        load_batch(statements, wh, pending[i : i + batch_files], next_batch)
-        next_batch += 1
+        load_batch(statements, pending.orderBy("file_path").limit(batch_files) if batch_files else pending, wh)
+        done += 1
     return committed_ledger(wh)

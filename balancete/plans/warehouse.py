@@ -24,7 +24,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-WAREHOUSE_CONF = "balancete.warehouse.dir"
+from balancete.operators.ledger import LEDGER_SCHEMA
+from balancete.operators.registry import REGISTRY_SCHEMA
+
+WAREHOUSE_CONF = "spark.balancete.warehouse.dir"
 
 
 class MissingTableError(RuntimeError):
@@ -47,23 +50,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; empty when the folder is absent."""
+    fs, hpath = _hadoop_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False when it already exists."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    return bool(fs.createNewFile(hpath))
+
+
+# Every stored table is read with its declared schema, so column types do
+# not depend on which rows a load happened to store.
+TABLE_SCHEMAS = {
+    "registry": REGISTRY_SCHEMA,
+    "registry_rejects": "registro_ans string, razao_social string, REASON string",
+    "key_violations": "REGISTRO_ANS int, KIND string, ROWS bigint",
+    "ledger": LEDGER_SCHEMA,
+    "ledger_literal": LEDGER_SCHEMA,
+    "rejected_rows": "FILE_PATH string, LINE_NO bigint, REASON string, reg_ans string, "
+    "vl_saldo_inicial string, vl_saldo_final string",
+}
+
+
 class Warehouse:
-    """Typed tables stored as Parquet folders under ``root``."""
+    """Typed tables stored as Parquet folders under ``root``. A table that
+    is not there is looked up in ``parent``, when one is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parent: Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parent = parent
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _own(self, table: str) -> bool:
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def exists(self, table: str) -> bool:
+        return self._own(table) or (self.parent is not None and self.parent.exists(table))
+
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
+        if self._own(table):
+            return self._stored(table)
+        if self.parent is None:
             raise MissingTableError(f"stored table '{table}' is missing under {self.root}")
-        return self.spark.read.parquet(self.path(table))
+        return self.parent.read(table)
+
+    def _stored(self, table: str) -> DataFrame:
+        schema = TABLE_SCHEMAS.get(table)
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        stored = self.spark.read.schema(schema).parquet(self.path(table))
+        return stored.select(*[field.split()[0] for field in schema.split(", ")])
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace ``table`` with ``df`` and return the stored table."""
@@ -71,17 +114,11 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table))
-
-    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        return self._stored(table)
 
 
 def default_root(spark: SparkSession) -> str:
-    """``balancete.warehouse.dir`` when set, else a ``balancete`` folder
+    """``spark.balancete.warehouse.dir`` when set, else a ``balancete`` folder
     inside Spark's SQL warehouse folder."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
@@ -98,6 +135,6 @@ def source_key(source_dir: str) -> str:
     return f"{tail}-{digest}"
 
 
-def for_source(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse holding the tables loaded from ``source_dir``."""
-    return Warehouse(spark, f"{root or default_root(spark)}/{source_key(source_dir)}")
+def source_root(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """The folder that holds every load made from ``source_dir``."""
+    return f"{root or default_root(spark)}/{source_key(source_dir)}"

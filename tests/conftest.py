@@ -29,7 +29,7 @@ def spark(scratch):
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/checkpoint",
-            "balancete.warehouse.dir": f"{scratch}/warehouse",
+            "spark.balancete.warehouse.dir": f"{scratch}/warehouse",
             "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
             "spark.driver.memory": "4g",
         },
