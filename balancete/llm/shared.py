@@ -11,7 +11,7 @@ from balancete.session import checkpoint_dir
 from balancete.sources.tables import read_table
 
 # Rows that one task ranks or sums in order.
-BUCKET_ROWS = 1 << 16
+BUCKET_ROWS = 1 << 13
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
