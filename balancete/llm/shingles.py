@@ -82,9 +82,10 @@ def shingle_counts(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) ->
     return text[first], value[first], np.diff(np.append(first, len(text)))
 
 
-def similarity(left: pa.Array, right: pa.Array, width: int = WIDTH) -> np.ndarray:
+def similarity(left: pa.Array, right: pa.Array, repeats: bool = False, width: int = WIDTH) -> np.ndarray:
     """Weighted Jaccard similarity of each pair of texts: shared shingle
-    counts over the larger counts. Two texts without shingles score 1."""
+    weight over all. A shingle weighs 1, or as often as it occurs with
+    ``repeats``. Two texts without shingles score 1."""
     out = np.ones(len(left))
     both = pa.concat_arrays([left.cast(pa.large_binary()), right.cast(pa.large_binary())])
     # Interleaved, so that the two texts of a pair are neighbours.
@@ -96,7 +97,7 @@ def similarity(left: pa.Array, right: pa.Array, width: int = WIDTH) -> np.ndarra
             text, value, count = shingle_counts(data, offsets, width)
             texts.append(text + first)
             values.append(value)
-            counts.append(count)
+            counts.append(count if repeats else np.ones_like(count))
         text, value, count = map(np.concatenate, (texts, values, counts))
         order = np.lexsort((value, text // 2))
         pairs, value, count = text[order] // 2, value[order], count[order]
