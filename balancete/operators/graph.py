@@ -6,7 +6,7 @@ lets each link hook the larger of its two parents onto the smaller one and
 then jumps every pointer to its parent's parent, which halves the depth of
 the trees. Each round is a few joins and partial aggregations on the
 cluster; a hot node's offers collapse before the shuffle. Rounds go on until
-no pointer changes. The pointers are checkpointed to the shared checkpoint
+no pointer changes. The pointers are written to the shared checkpoint
 folder each round, so lineage stays short and a lost executor costs one
 round.
 """
@@ -16,44 +16,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.session import checkpoint_dir
+from balancete.session import stored
 
 
 def components_of_links(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) for every node on a link; ``links`` has columns
     ``a`` and ``b``, in either order. ``component`` is the least node of the
     connected component. No links give no rows."""
-    checkpoint_dir(spark)
-    links = (
-        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .distinct()
-        .checkpoint()
-    )
-    parents = (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("parent"))
-        .groupBy("node")
-        .agg(F.min("parent").alias("parent"))
-        .checkpoint()
-    )
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = stored(links.where("a IS NOT NULL AND a != b").distinct(), "links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("parent"))
+    parents = stored(ends.groupBy("node").agg(F.min("parent").alias("parent")), "parents")
     while True:
         left = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         right = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        ends = links.join(left, "a").join(right, "b").where("pa != pb")
-        low = F.least("pa", "pb")
-        offers = ends.select(F.explode(F.array("a", "b", "pa", "pb")).alias("node"), low.alias("offer"))
+        open_links = links.join(left, "a").join(right, "b").where("pa != pb")
+        offers = open_links.select(F.greatest("pa", "pb").alias("node"), F.least("pa", "pb").alias("offer"))
         offers = offers.groupBy("node").agg(F.min("offer").alias("offer"))
         hooked = parents.join(offers, "node", "left").select(
-            "node",
-            F.col("parent").alias("old"),
-            F.least("parent", F.coalesce("offer", "parent")).alias("parent"),
+            "node", F.col("parent").alias("old"), F.coalesce(F.least("parent", "offer"), "parent").alias("parent")
         )
-        hooked = hooked.checkpoint()
+        hooked = stored(hooked, "parents")
         up = hooked.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = hooked.join(up, "parent").select("node", "old", F.col("grandparent").alias("parent")).checkpoint()
-        changed = not jumped.where("old != parent").isEmpty()
+        jumped = hooked.join(up, "parent").select("node", "old", F.col("grandparent").alias("parent"))
+        jumped = stored(jumped, "parents")
         parents = jumped.select("node", "parent")
-        if not changed:
+        if jumped.where("old != parent").isEmpty():
             return parents.withColumnRenamed("parent", "component")
 
 
