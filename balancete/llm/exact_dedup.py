@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.shared import documents, stored
+from balancete.llm.shared import documents
+from balancete.session import stored
 
 PREFIX_BYTES = 16
 RUN_COLUMNS = {

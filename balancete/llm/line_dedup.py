@@ -27,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.shared import documents, stored
+from balancete.llm.shared import documents
+from balancete.session import stored
 
 LAST = (1 << 63) - 1
 

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.shared import bucket_count, documents, hash_bucket, running_total, stored
+from balancete.llm.shared import bucket_count, documents, hash_bucket, running_total
+from balancete.session import stored
 
 WEIGHTS = (3, 1, 2)
 BLOCK_WORDS = 64

@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.shared import bucket_count, documents, hash_bucket, running_total, stored
+from balancete.llm.shared import bucket_count, documents, hash_bucket, running_total
+from balancete.session import stored
 
 WINDOW = 1024
 SEPARATOR = 0

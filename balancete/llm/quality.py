@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from balancete.llm.shared import documents, stored
+from balancete.llm.shared import documents
 from balancete.llm.shingles import blocks, word_hashes
+from balancete.session import stored
 from balancete.sources.tables import read_table
 
 THRESHOLD = 0.3

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.session import checkpoint_dir
 from balancete.sources.tables import read_table
 
 # Rows that one task ranks or sums in order.
@@ -18,16 +15,6 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder beside the shared checkpoints and read
-    it back: the work so far runs once, a lost executor costs no more than
-    its own tasks, and later steps read only the columns they need."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bucket_count(rows: int, per_bucket: int = BUCKET_ROWS) -> int:
     return max(1, -(-rows // per_bucket))
 

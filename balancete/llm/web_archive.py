@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.shared import stored
-from balancete.session import checkpoint_dir
+from balancete.session import checkpoint_dir, stored
 from balancete.sources.tables import read_table
 
 LEAST_SHARED = 1000

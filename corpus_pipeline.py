@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm import line_dedup, mixing, near_dedup, packing, quality
-from balancete.llm.shared import documents, stored
+from balancete.llm.shared import documents
+from balancete.session import stored
 from balancete.sources.tables import read_table
 
 
