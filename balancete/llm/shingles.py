@@ -34,6 +34,14 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(n, base))))
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Polynomial sums over the bytes before each place, and the factors that
+    move a difference of two sums back to place 0: equal strings then give
+    equal numbers wherever they stand."""
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_VALUE[data] * _powers(_STEP, len(data))[:-1])))
+    return sums, _powers(_BACK, len(data))
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, bytes, offsets) for successive stretches of texts."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -57,8 +65,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE_VALUE[data] * _powers(_STEP, len(data))[:-1])))
-    hashes = mixed((sums[end] - sums[start]) * _powers(_BACK, len(data))[start])
+    sums, back = prefix_sums(data)
+    hashes = mixed((sums[end] - sums[start]) * back[start])
     return hashes, np.searchsorted(start, offsets)
 
 
