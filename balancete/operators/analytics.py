@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions import quarter_index, quarter_start
+from balancete.functions import clean_operator_id, quarter_index, quarter_start
 from balancete.operators.reports import DEFAULT_CATEGORY, category_value, spend_by_category_quarter
 
 # Quarter numbered 0 in trend fits.
@@ -253,6 +253,48 @@ def approx_heavy_operators(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("ROWS_EST") > F.lit(share) * total)
 
 
+def operator_category_mix(spend: DataFrame) -> DataFrame:
+    """Each category's share of an operator's yearly total, from the rows of
+    ``reports.spend_by_category_quarter``. The share is null when the
+    operator's total is zero, and outside 0 to 1 when signs differ."""
+    years = spend.groupBy("CANONICAL_NAME", F.year("QUARTER").alias("YEAR"), "DESCRICAO").agg(
+        F.sum("TOTAL").cast("decimal(38,2)").alias("TOTAL")
+    )
+    whole = F.sum("TOTAL").over(Window.partitionBy("CANONICAL_NAME", "YEAR")).cast("decimal(38,2)")
+    share = F.when(F.col("OPERATOR_TOTAL") != 0, F.col("TOTAL").cast("double") / F.col("OPERATOR_TOTAL").cast("double"))
+    return years.withColumn("OPERATOR_TOTAL", whole).withColumn("SHARE", share)
+
+
+def balance_rollforward(ledger: DataFrame) -> DataFrame:
+    """Opening and closing balance per operator, category and quarter, the
+    movement between them, and the gap to the closing balance of the calendar
+    quarter just before (null when that quarter has no row)."""
+    keys = ["REG_ANS", "DESCRICAO"]
+    dated = ledger.where(F.col("DATA").isNotNull() & F.col("DESCRICAO").isNotNull())
+    sums = dated.groupBy(*keys, quarter_start("DATA").alias("QUARTER")).agg(
+        F.sum("VL_SALDO_INICIAL").cast("decimal(38,2)").alias("OPENING"),
+        F.sum("VL_SALDO_FINAL").cast("decimal(38,2)").alias("CLOSING"),
+    )
+    before = Window.partitionBy(*keys).orderBy("QUARTER")
+    adjoins = F.lag("QUARTER").over(before) == F.add_months("QUARTER", -3)
+    movement = (F.col("CLOSING") - F.col("OPENING")).cast("decimal(38,2)")
+    rolled = sums.select("*", movement.alias("MOVEMENT"), F.when(adjoins, F.lag("CLOSING").over(before)).alias("PREV_CLOSING"))
+    return rolled.withColumn("GAP", (F.col("OPENING") - F.col("PREV_CLOSING")).cast("decimal(38,2)"))
+
+
+def regional_spend(rows: DataFrame, raw_registry: DataFrame) -> DataFrame:
+    """Totals of one category's ledger rows per state, kind of operator and
+    quarter. An id listed several times takes the least state and kind."""
+    places = raw_registry.groupBy(clean_operator_id("registro_ans").alias("REG_ANS")).agg(
+        F.min("uf").alias("UF"), F.min("modalidade").alias("MODALIDADE")
+    )
+    return (
+        rows.where(F.col("DATA").isNotNull())
+        .join(places, "REG_ANS", "left")
+        .groupBy("UF", "MODALIDADE", quarter_start("DATA").alias("QUARTER"))
+        .agg(F.count_distinct("REG_ANS").alias("OPERATORS"), F.sum("VL_SALDO_FINAL").cast("decimal(38,2)").alias("TOTAL"))
+    )
+
 
 # DuckDB SQL over ``statement_rows``: raw ids holding over 1% of all rows,
 # counted exactly (tests ``approx_heavy_operators``).

@@ -59,11 +59,6 @@ def cleaned_columns() -> list[Column]:
     return [cleaned_column(name) for name in LEDGER_COLUMNS]
 
 
-def clean_statements(raw: DataFrame) -> DataFrame:
-    """Raw statement rows with the five cleaned columns added."""
-    return raw.select("*", *cleaned_columns())
-
-
 def registered_ids(registry: DataFrame) -> DataFrame:
     """The set of stored registry ids as a one-column join side."""
     return registry.select(F.col("REGISTRO_ANS").alias("_registered_id"))
@@ -72,8 +67,7 @@ def registered_ids(registry: DataFrame) -> DataFrame:
 def with_registration(cleaned: DataFrame, registry_side: DataFrame) -> DataFrame:
     """Add ``_registered``: whether the cleaned id is a stored registry id.
 
-    ``registry_side`` is the output of ``registered_ids``, already wrapped
-    in a size-checked broadcast by the caller. Stored ids are unique, so the
+    ``registry_side`` is the output of ``registered_ids``. Stored ids are unique, so the
     left join never repeats a statement row.
     """
     joined = cleaned.join(registry_side, cleaned["REG_ANS"] == registry_side["_registered_id"], "left")
@@ -94,13 +88,12 @@ def precheck_reason() -> Column:
 
 
 def content_salt(buckets: int) -> Column:
-    """A hash in [0, buckets) of the cleaned id and balances.
-
-    Rows equal in all five cleaned columns are equal in these, so they get
-    the same salt; the description is left out so that its (costly)
-    normalisation can run after the shuffle, at full parallelism.
-    """
-    return F.pmod(F.xxhash64("REG_ANS", "VL_SALDO_FINAL", "VL_SALDO_INICIAL"), F.lit(buckets))
+    """A hash in [0, buckets). Rows that may be stored hash by all cleaned
+    values, so equal ones meet. Rejected rows hash by their line, so only
+    copies of a line meet, and a value that many of them share is no hot key."""
+    content = F.xxhash64(*[c for c in LEDGER_COLUMNS if c != "DATA"])
+    line = F.xxhash64("file_path", "line_no")
+    return F.pmod(F.when(F.col("_reason").isNull(), content).otherwise(line), F.lit(buckets))
 
 
 def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int) -> DataFrame:
@@ -124,17 +117,13 @@ def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int)
     """
     # Spark resolves names case-insensitively, so raw fields travel under
     # a prefix next to the typed columns of the same name.
-    raw_cols = [f"raw_{c}" for c in ("data", "reg_ans", "vl_saldo_inicial", "vl_saldo_final", "descricao")]
-    cheap = [cleaned_column(c) for c in LEDGER_COLUMNS if c != "DESCRICAO"]
+    raw_cols = [f"raw_{c}" for c in ("data", "reg_ans", "vl_saldo_inicial", "vl_saldo_final")]
     staged = with_registration(
-        raw.select("file_path", "line_no", *[F.col(c[4:]).alias(c) for c in raw_cols], *cheap),
+        raw.select("file_path", "line_no", *[F.col(c[4:]).alias(c) for c in raw_cols], *cleaned_columns()),
         registry_side,
-    ).withColumn("_salt", content_salt(buckets))
-    partitioned = (
-        staged.repartition("DATA", "_salt")
-        .withColumn("DESCRICAO", cleaned_column("DESCRICAO", prefix="raw_"))
-        .withColumn("_reason", precheck_reason())
     )
+    checked = staged.withColumn("_reason", precheck_reason()).withColumn("_salt", content_salt(buckets))
+    partitioned = checked.repartition("DATA", "_salt")
 
     position = F.struct("file_path", "line_no")
     same_content = Window.partitionBy("DATA", "_salt", *[c for c in LEDGER_COLUMNS if c != "DATA"]).orderBy(
@@ -155,7 +144,7 @@ def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int)
         "file_path",
         "line_no",
         F.coalesce(F.col("_next") == position, F.lit(False)).alias("REPEATED"),
-        *raw_cols[:4],
+        *raw_cols,
         *LEDGER_COLUMNS,
         reason.alias("REASON"),
     )
@@ -210,39 +199,34 @@ def distinct_lines(raw: DataFrame, *columns: str) -> DataFrame:
     return raw.select("file_path", "line_no", *columns).dropDuplicates(["file_path", "line_no"])
 
 
-def registration_status(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
-    """Distinct statement lines with the cleaned id and ``_registered``."""
-    lines = distinct_lines(raw, "reg_ans").select(
-        "file_path", "line_no", clean_operator_id("reg_ans").alias("REG_ANS")
+def _lines_where(raw: DataFrame, registry_side: DataFrame, condition: Column) -> DataFrame:
+    """Distinct lines that meet a condition on their cleaned id. Copies of a
+    line are identical, so they are dropped after the filter, among the few
+    rows that are left."""
+    lines = raw.select(
+        F.col("file_path").alias("FILE_PATH"), F.col("line_no").alias("LINE_NO"), clean_operator_id("reg_ans").alias("REG_ANS")
     )
-    return with_registration(lines, registry_side)
+    return with_registration(lines, registry_side).where(condition).select("FILE_PATH", "LINE_NO", "REG_ANS").distinct()
 
 
 def keep_registered(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
     """Distinct statement lines whose cleaned operator id is registered."""
-    return (
-        registration_status(raw, registry_side)
-        .where(F.col("_registered"))
-        .select(F.col("file_path").alias("FILE_PATH"), F.col("line_no").alias("LINE_NO"), "REG_ANS")
-    )
+    return _lines_where(raw, registry_side, F.col("_registered"))
 
 
 def find_orphans(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
     """Foreign-key check: distinct statement lines with a well-formed id that
     the registry does not hold. Lines with a null id are not orphans."""
-    return (
-        registration_status(raw, registry_side)
-        .where(F.col("REG_ANS").isNotNull() & ~F.col("_registered"))
-        .select(F.col("file_path").alias("FILE_PATH"), F.col("line_no").alias("LINE_NO"), "REG_ANS")
-    )
+    return _lines_where(raw, registry_side, F.col("REG_ANS").isNotNull() & ~F.col("_registered"))
 
 
 def orphan_spend(raw: DataFrame, registry_side: DataFrame, category_value: Column) -> DataFrame:
     """Closing balances the registry filter drops, per unregistered id and
     date, for one normalised category; null balances are skipped."""
-    lines = distinct_lines(raw, "reg_ans", "descricao", "vl_saldo_final", "data")
     cleaned = with_registration(
-        lines.select(
+        raw.select(
+            "file_path",
+            "line_no",
             clean_operator_id("reg_ans").alias("REG_ANS"),
             normalize_description("descricao").alias("DESCRICAO"),
             parse_decimal_comma("vl_saldo_final").alias("VL_SALDO_FINAL"),
@@ -250,13 +234,14 @@ def orphan_spend(raw: DataFrame, registry_side: DataFrame, category_value: Colum
         ),
         registry_side,
     )
+    dropped = cleaned.where(
+        F.col("REG_ANS").isNotNull()
+        & ~F.col("_registered")
+        & (F.col("DESCRICAO") == category_value)
+        & F.col("VL_SALDO_FINAL").isNotNull()
+    )
     return (
-        cleaned.where(
-            F.col("REG_ANS").isNotNull()
-            & ~F.col("_registered")
-            & (F.col("DESCRICAO") == category_value)
-            & F.col("VL_SALDO_FINAL").isNotNull()
-        )
+        dropped.distinct()
         .groupBy("REG_ANS", "DATA")
         .agg(F.count(F.lit(1)).alias("ROWS"), F.sum("VL_SALDO_FINAL").alias("TOTAL"))
     )
@@ -269,7 +254,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     date does not parse are not listed."""
     from balancete.functions import base_name, period_start, quarter_start
 
-    lines = distinct_lines(raw, "data").select(
+    lines = raw.select(
         "file_path",
         "line_no",
         period_start(base_name("file_path")).alias("FILE_QUARTER"),
@@ -286,7 +271,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
         "FILE_QUARTER",
         "DATA",
         (months_apart / 3).cast("int").alias("QUARTERS_OFF"),
-    )
+    ).distinct()
 
 
 def category_catalog(raw: DataFrame) -> DataFrame:
@@ -294,14 +279,38 @@ def category_catalog(raw: DataFrame) -> DataFrame:
     raw spellings mapping to each (empty text counts, null does not) and
     the distinct account codes, ascending as text."""
     lines = distinct_lines(raw, "descricao", "cd_conta_contabil")
-    return (
-        lines.groupBy(normalize_description("descricao").alias("DESCRICAO"))
-        .agg(
-            F.count(F.lit(1)).alias("ROWS"),
-            F.count_distinct("descricao").alias("SPELLINGS"),
-            F.sort_array(F.collect_set("cd_conta_contabil")).alias("CODES"),
-        )
+    # Normalise each spelling once, not each line.
+    spellings = lines.groupBy("descricao", "cd_conta_contabil").agg(F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy(normalize_description("descricao").alias("DESCRICAO")).agg(
+        F.sum("n").alias("ROWS"),
+        F.count_distinct("descricao").alias("SPELLINGS"),
+        F.sort_array(F.collect_set("cd_conta_contabil")).alias("CODES"),
+    )
+
+
+def restatement_impact(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
+    """Balances that files of two or more quarters report: per operator,
+    description and date, the totals of the first and the last filing and the
+    change between them. Files of one quarter are one filing, in which equal
+    rows count once."""
+    from balancete.functions import base_name, period_start
+
+    filed = with_registration(
+        raw.select(period_start(base_name("file_path")).alias("FILED"), *cleaned_columns()), registry_side
+    )
+    usable = precheck_reason().isNull() & F.col("FILED").isNotNull() & F.col("DATA").isNotNull()
+    rows = filed.where(usable & F.col("DESCRICAO").isNotNull()).select("FILED", *LEDGER_COLUMNS).distinct()
+    keys = ["REG_ANS", "DESCRICAO", "DATA"]
+    totals = rows.groupBy(*keys, "FILED").agg(F.sum("VL_SALDO_FINAL").alias("TOTAL"))
+    spans = totals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("FILINGS"),
+        F.min("FILED").alias("FIRST_FILED"),
+        F.max("FILED").alias("LAST_FILED"),
+        F.min_by("TOTAL", "FILED").alias("FIRST_TOTAL"),
+        F.max_by("TOTAL", "FILED").alias("LAST_TOTAL"),
     )
+    change = (F.col("LAST_TOTAL") - F.col("FIRST_TOTAL")).cast("decimal(38,2)")
+    return spans.where("FILINGS > 1").withColumn("CHANGE", change)
 
 
 def literal_dedup_rows(

@@ -4,7 +4,7 @@ Every report filters the ledger by one normalised account description and a
 trailing date window, joins the registry for the canonical operator name,
 sums closing balances and keeps the largest groups. Filters on ``DESCRICAO``
 and ``DATA`` reach the Parquet scan (``DATA`` also prunes partitions of the
-stored ledger); the registry join is a size-checked broadcast; the sum is a
+stored ledger); the registry is small enough for Spark to broadcast; the sum is a
 partial aggregate before a single shuffle; the top-k is planned as
 ``TakeOrderedAndProject`` (or ``WindowGroupLimit`` per group).
 """
@@ -22,7 +22,6 @@ from balancete.operators.ledger import LEDGER_COLUMNS
 
 # The account category ranked by default: claims of hospital care.
 DEFAULT_CATEGORY = "EVENTOS/ SINISTROS DE ATENÇÃO À SAÚDE - REDE HOSPITALAR"
-REPORT_COLUMNS = ["RANK", "OPERADORA", "DESPESAS", "DESCRICAO", "DATA"]
 
 
 def category_value(category: str = DEFAULT_CATEGORY) -> Column:
@@ -42,8 +41,8 @@ def filter_category(ledger: DataFrame, category: str = DEFAULT_CATEGORY) -> Data
 
 def join_registry(ledger: DataFrame, names_side: DataFrame) -> DataFrame:
     """Attach ``RAZAO_SOCIAL`` and ``CANONICAL_NAME`` to each ledger row.
-    ``names_side`` is ``registry_names`` behind a size-checked broadcast;
-    stored ids are unique, so no row repeats."""
+    ``names_side`` is ``registry_names``; stored ids are unique, so no row
+    repeats."""
     joined = ledger.join(names_side, ledger["REG_ANS"] == names_side["REGISTRO_ANS"], "inner")
     return joined.select(*LEDGER_COLUMNS, "RAZAO_SOCIAL", "CANONICAL_NAME")
 

@@ -20,15 +20,16 @@ from balancete.functions.dates import as_date
 from balancete.operators import analytics, reports
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import registry as registry_ops
-from balancete.operators.joins import bounded_broadcast
 from balancete.plans import loads, published
-from balancete.plans.warehouse import Warehouse, source_root
+from balancete.plans.warehouse import Warehouse, declare_tables, describe_tables, source_root
 from balancete.sources import archives, listings, tables, union
 
 # Report date of the bundled spending reports.
 REPORT_AS_OF = "2025-01-01"
 # Fetch date of the bundled download plan (the listings were fetched in June 2025).
 DOWNLOAD_AS_OF = "2025-06-01"
+# Date for which the bundled coverage report plans a load.
+COVERAGE_AS_OF = "2026-01-15"
 
 LEDGER_INPUT = ("operator_registry", "statement_rows")
 
@@ -69,7 +70,7 @@ def run_standard_load(spark: SparkSession, source_dir: str, source_print: str |
 
 
 def names_side(wh: Warehouse) -> DataFrame:
-    return bounded_broadcast(reports.registry_names(wh.read("registry")))
+    return reports.registry_names(wh.read("registry"))
 
 
 # --- loads -----------------------------------------------------------------
@@ -89,33 +90,57 @@ def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------
 
 
-def top10_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+def top10_quarter(
+    spark: SparkSession,
+    source_dir: str,
+    category: str = reports.DEFAULT_CATEGORY,
+    as_of: str = REPORT_AS_OF,
+    months: int = 3,
+    k: int = 10,
+) -> DataFrame:
     """Ten (operator, date) groups with the largest hospital-claims total
     over the three months up to the report date."""
     wh = ensure_loaded(spark, source_dir)
-    return reports.top_spenders(wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF, months=3)
+    return reports.top_spenders(wh.read("ledger"), names_side(wh), category, as_of, months, k, by_date=True)
 
 
-def top10_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def top10_year(
+    spark: SparkSession,
+    source_dir: str,
+    category: str = reports.DEFAULT_CATEGORY,
+    as_of: str = REPORT_AS_OF,
+    months: int = 12,
+    k: int = 10,
+) -> DataFrame:
     """As ``top10_quarter`` over twelve months."""
     wh = ensure_loaded(spark, source_dir)
-    return reports.top_spenders(wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF, months=12)
+    return reports.top_spenders(wh.read("ledger"), names_side(wh), category, as_of, months, k, by_date=True)
 
 
-def top10_quarter_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+def top10_quarter_by_name(
+    spark: SparkSession,
+    source_dir: str,
+    category: str = reports.DEFAULT_CATEGORY,
+    as_of: str = REPORT_AS_OF,
+    months: int = 3,
+    k: int = 10,
+) -> DataFrame:
     """Ten operators with the largest three-month total, one per operator."""
     wh = ensure_loaded(spark, source_dir)
-    return reports.top_spenders(
-        wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF, months=3, by_date=False
-    )
+    return reports.top_spenders(wh.read("ledger"), names_side(wh), category, as_of, months, k, by_date=False)
 
 
-def top10_year_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+def top10_year_by_name(
+    spark: SparkSession,
+    source_dir: str,
+    category: str = reports.DEFAULT_CATEGORY,
+    as_of: str = REPORT_AS_OF,
+    months: int = 12,
+    k: int = 10,
+) -> DataFrame:
     """Ten operators with the largest twelve-month total, one per operator."""
     wh = ensure_loaded(spark, source_dir)
-    return reports.top_spenders(
-        wh.read("ledger"), names_side(wh), as_of=REPORT_AS_OF, months=12, by_date=False
-    )
+    return reports.top_spenders(wh.read("ledger"), names_side(wh), category, as_of, months, k, by_date=False)
 
 
 def filter_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,6 +237,27 @@ def approx_heavy_operators(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_heavy_operators(tables.statement_rows(spark, source_dir))
 
 
+def operator_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of an operator's total per year."""
+    return analytics.operator_category_mix(spend_by_category_quarter(spark, source_dir))
+
+
+def balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement from opening to closing balance, and gaps between quarters."""
+    return analytics.balance_rollforward(ensure_loaded(spark, source_dir).read("ledger"))
+
+
+def regional_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital-claims totals per state, kind of operator and quarter."""
+    return analytics.regional_spend(filter_category(spark, source_dir), tables.operator_registry(spark, source_dir))
+
+
+def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balances that later filings reported again, and how they changed."""
+    wh = ensure_registry(spark, source_dir)
+    return ledger_ops.restatement_impact(tables.statement_rows(spark, source_dir), _registry_side(wh))
+
+
 # --- registry checks ---------------------------------------------------------
 
 
@@ -220,6 +266,11 @@ def find_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return registry_ops.find_key_violations(tables.operator_registry(spark, source_dir))
 
 
+def registry_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry lines that the registry load does not store, with the reason."""
+    return ensure_registry(spark, source_dir).read("registry_rejects")
+
+
 def registry_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Canonical names shared by several registry ids."""
     wh = ensure_registry(spark, source_dir)
@@ -238,7 +289,7 @@ def operator_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _registry_side(wh: Warehouse) -> DataFrame:
-    return bounded_broadcast(ledger_ops.registered_ids(wh.read("registry")))
+    return ledger_ops.registered_ids(wh.read("registry"))
 
 
 def keep_registered(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,6 +357,24 @@ def load_ledger_from_archives(spark: SparkSession, source_dir: str) -> DataFrame
     return loads.load_ledger_from_archives(tables.statement_archives(spark, source_dir), wh)
 
 
+def archive_ledger_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per archive member, records read, rejected and stored by the load."""
+    wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
+    loads.load_ledger_from_archives(tables.statement_archives(spark, source_dir), wh)
+    return loads.archive_ledger_status(wh)
+
+
+def create_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare the typed tables in an empty store, load them, declare them
+    again, and describe their columns."""
+    wh = published.new_load(spark, source_dir)
+    declare_tables(wh)
+    loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    loads.load_ledger(tables.statement_rows(spark, source_dir), wh)
+    declare_tables(wh)
+    return describe_tables(wh)
+
+
 def load_ledger_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger loaded as files land, each file exactly once."""
     from balancete.plans import incremental
@@ -352,6 +421,13 @@ def plan_downloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return listings.plan_downloads(tables.listing_pages(spark, source_dir), as_of=DOWNLOAD_AS_OF)
 
 
+def delivery_coverage(spark: SparkSession, source_dir: str, as_of: str = COVERAGE_AS_OF, years: int = 2) -> DataFrame:
+    """Whether each quarter's archive is listed, delivered and loadable."""
+    return listings.delivery_coverage(
+        tables.listing_pages(spark, source_dir), tables.statement_archives(spark, source_dir), as_of, years
+    )
+
+
 def expand_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records of every CSV member of every delivered archive."""
     return archives.expand_zip(tables.statement_archives(spark, source_dir))

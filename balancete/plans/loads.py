@@ -8,11 +8,13 @@ registry fails instead of silently storing nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from balancete.functions import base_name
 
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import registry as registry_ops
-from balancete.operators.joins import bounded_broadcast
 from balancete.plans.warehouse import EmptyRegistryError, MissingTableError, Warehouse
 
 
@@ -24,9 +26,9 @@ def load_registry(raw_registry: DataFrame, wh: Warehouse) -> DataFrame:
     table = registry_ops.registry_table(raw_registry)
     if table.isEmpty():
         raise EmptyRegistryError("the registry has no storable row; nothing was written")
-    stored = wh.overwrite(table.coalesce(1), "registry")
-    wh.overwrite(registry_ops.registry_rejects(raw_registry).coalesce(1), "registry_rejects")
-    wh.overwrite(registry_ops.find_key_violations(raw_registry).coalesce(1), "key_violations")
+    stored = wh.overwrite(table, "registry")
+    wh.overwrite(registry_ops.registry_rejects(raw_registry), "registry_rejects")
+    wh.overwrite(registry_ops.find_key_violations(raw_registry), "key_violations")
     return stored
 
 
@@ -54,13 +56,13 @@ def load_ledger(statements: DataFrame, wh: Warehouse, buckets: int | None = None
     duration of the job; lost blocks are recomputed from the scan.
     """
     registry = stored_registry(wh)
-    side = bounded_broadcast(ledger_ops.registered_ids(registry))
+    side = ledger_ops.registered_ids(registry)
     classified = ledger_ops.classify_statements(statements, side, date_buckets(wh, buckets))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = wh.overwrite(ledger_ops.stored_rows(classified), "ledger", partition_by=["DATA"])
         wh.overwrite(ledger_ops.rejected_rows(classified), "rejected_rows")
-        wh.overwrite(ledger_ops.ledger_quality_report(classified).coalesce(1), "ledger_quality")
+        wh.overwrite(ledger_ops.ledger_quality_report(classified), "ledger_quality")
     finally:
         classified.unpersist()
     return stored
@@ -73,10 +75,53 @@ def load_ledger_from_archives(archives: DataFrame, wh: Warehouse, buckets: int |
     and reported in the stored table ``archive_status``."""
     from balancete.sources.archives import archive_statements, isolate_bad_files
 
-    wh.overwrite(isolate_bad_files(archives).coalesce(1), "archive_status")
+    wh.overwrite(isolate_bad_files(archives), "archive_status")
     return load_ledger(archive_statements(archives), wh, buckets)
 
 
+def archive_ledger_status(wh: Warehouse) -> DataFrame:
+    """Per archive and member of the last load from archives: its status, and
+    for loadable ones the records read, rejected by reason, and stored."""
+    counts = wh.read("ledger_quality").withColumnRenamed("LINES", "COUNTED")
+    reasons = ["NULL_ID", "UNREGISTERED", "BAD_AMOUNT", "LONG_DESCRIPTION", "DUPLICATE", "STORED"]
+    status = wh.read("archive_status")
+    joined = status.join(counts, F.concat_ws("!", "ARCHIVE", "MEMBER") == F.col("FILE_PATH"), "left")
+    zero = F.when(F.col("STATUS") == "ok", F.lit(0).cast("bigint"))
+    return joined.select("ARCHIVE", "MEMBER", "STATUS", "ROWS", *[F.coalesce(c, zero).alias(c) for c in reasons])
+
+
+def load_csv_folder(
+    spark: SparkSession, folder: str, wh: Warehouse, registry_file: str = "Relatorio_Operadoras_Ativas.csv"
+) -> DataFrame:
+    """Load a delivery folder of ``;``-separated files: the registry file,
+    then every other ``.csv`` at any depth as a statement file, columns bound
+    by header name. Files that lack a needed column are listed in the stored
+    table ``file_status`` and skipped. Fails when the registry file is missing
+    or gives no stored row."""
+    from balancete.sources import csv_files
+    from balancete.sources.archives import LOADABLE_HEADER
+
+    found = spark.read.options(recursiveFileLookup=True, pathGlobFilter=registry_file)
+    if found.format("binaryFile").load(folder).select("path").isEmpty():
+        raise MissingTableError(f"registry file {registry_file} is missing under {folder}")
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=registry_file)
+    registry = lines.csv(folder, sep=";", header=True, quote='"', escape='"', multiLine=True)
+    load_registry(
+        registry.select(
+            F.col("Registro_ANS").alias("registro_ans"),
+            F.col("Razao_Social").alias("razao_social"),
+            F.lit(None).cast("string").alias("cnpj"),
+        ),
+        wh,
+    )
+    headers = csv_files.file_headers(csv_files.read_lines(spark, folder, folder))
+    missing = csv_files.missing_fields(LOADABLE_HEADER)
+    status = headers.where(base_name("FILE_PATH") != registry_file).select("FILE_PATH", missing.alias("MISSING"))
+    wh.overwrite(status, "file_status")
+    rows = csv_files.scan_csv(spark, folder, folder, needed=LOADABLE_HEADER, leave_out=registry_file)
+    return load_ledger(rows.select(*[F.col(c).alias(c.lower()) for c in rows.columns]), wh)
+
+
 def load_ledger_literal_dedup(
     statements: DataFrame, wh: Warehouse, keys: list[str] | None = None, chunk_rows: int = 50_000
 ) -> DataFrame:
@@ -84,7 +129,7 @@ def load_ledger_literal_dedup(
     line per operator in each chunk of each file, before the checks) in
     the table ``ledger_literal``."""
     registry = stored_registry(wh)
-    side = bounded_broadcast(ledger_ops.registered_ids(registry))
+    side = ledger_ops.registered_ids(registry)
     rows = ledger_ops.literal_dedup_rows(statements, side, keys, chunk_rows)
     return wh.overwrite(rows, "ledger_literal", partition_by=["DATA"])
 
@@ -93,8 +138,6 @@ def load_summary(wh: Warehouse, sample_rows: int = 5) -> DataFrame:
     """Row count and a small sample of each stored table (registry and
     ledger); fails naming a table that is missing. Each sample row is its
     values as text joined by ``;`` (null as empty text)."""
-    from pyspark.sql import functions as F
-
     parts = []
     for label, table in (("registry", "registry"), ("ledger", "ledger")):
         if not wh.exists(table):

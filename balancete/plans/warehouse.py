@@ -23,6 +23,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancete.operators.ledger import LEDGER_SCHEMA
 from balancete.operators.registry import REGISTRY_SCHEMA
@@ -30,6 +31,19 @@ from balancete.operators.registry import REGISTRY_SCHEMA
 WAREHOUSE_CONF = "spark.balancete.warehouse.dir"
 
 
+# Columns and types that the two main tables declare to their readers.
+DECLARED = {
+    "registry": {"REGISTRO_ANS": "int", "RAZAO_SOCIAL": "varchar(255)", "CANONICAL_NAME": "varchar(255)"},
+    "ledger": {
+        "REG_ANS": "int",
+        "DESCRICAO": "varchar(255)",
+        "VL_SALDO_FINAL": "decimal(30,2)",
+        "VL_SALDO_INICIAL": "decimal(30,2)",
+        "DATA": "date",
+    },
+}
+
+
 class MissingTableError(RuntimeError):
     """A stored table that a job needs has not been written."""
 
@@ -117,6 +131,37 @@ class Warehouse:
         return self._stored(table)
 
 
+def declare_tables(wh: Warehouse) -> None:
+    """Create the declared tables that are absent, without rows. Stored
+    tables stay as they are."""
+    for table in DECLARED:
+        if not wh.exists(table):
+            wh.overwrite(wh.spark.createDataFrame([], TABLE_SCHEMAS[table]), table)
+
+
+def describe_tables(wh: Warehouse) -> DataFrame:
+    """One row per declared column with its place and type, the stored rows
+    of its table and how many of them are null there."""
+    parts = []
+    for table, columns in DECLARED.items():
+        counts = wh.read(table).agg(
+            F.count(F.lit(1)).alias("ROWS"),
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(place).alias("POSITION"),
+                        F.lit(name).alias("COLUMN_NAME"),
+                        F.lit(kind).alias("TYPE"),
+                        F.count(F.when(F.col(name).isNull(), 1)).alias("NULLS"),
+                    )
+                    for place, (name, kind) in enumerate(columns.items(), start=1)
+                ]
+            ).alias("columns"),
+        )
+        parts.append(counts.select(F.lit(table).alias("TABLE_NAME"), "ROWS", F.inline("columns")))
+    return parts[0].unionByName(parts[1]).select("TABLE_NAME", "POSITION", "COLUMN_NAME", "TYPE", "ROWS", "NULLS")
+
+
 def default_root(spark: SparkSession) -> str:
     """``spark.balancete.warehouse.dir`` when set, else a ``balancete`` folder
     inside Spark's SQL warehouse folder."""

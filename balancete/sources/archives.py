@@ -2,8 +2,8 @@
 
 ZIP is not a Spark compression codec, so each archive row (``path``,
 ``content``) is opened by a ``mapInPandas`` task with Python's ``zipfile``.
-Records stream out in Arrow batches of bounded size, so a large member is
-never held whole as rows. Parallelism is one task per archive: archives are
+A member is read as a stream, once to check it and once to emit its records in
+batches of bounded size, so a large member is never held whole. Parallelism is one task per archive: archives are
 spread by a hash of their path before unpacking, and adaptive execution
 merges partitions that are small.
 
@@ -17,11 +17,14 @@ bound by header name, so column order does not matter.
 
 from __future__ import annotations
 
-import csv
+import codecs
 import io
+import lzma
+import re
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,30 +46,45 @@ RECORD_SCHEMA = (
 STATUS_SCHEMA = "ARCHIVE string, MEMBER string, STATUS string, ROWS bigint, REASON string"
 
 BATCH_ROWS = 10_000
+# One field and the separator before it: wrapped in quotes (doubled quotes
+# inside) or plain text.
+CELL = re.compile(r';("[^"]*(?:""[^"]*)*"(?=;|$)|[^;]*)')
 
 
-def decode_member(data: bytes) -> str:
-    try:
-        return data.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return data.decode("cp1252", errors="replace")
+# What reading a damaged, encrypted or unsupported archive or member raises.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
+
 
+def split_fields(line: str) -> list[str]:
+    """The fields of one line. A quote counts only where it wraps a whole
+    field; any other quote is text, so it never reaches the next line."""
+    if '"' not in line:
+        return line.split(";")
+    fields = CELL.findall(";" + line)
+    return [f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
 
-def member_lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
 
+def member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo, encoding: str) -> Iterator[str]:
+    """The lines of a member, read as a stream."""
+    with archive.open(info) as stream:
+        for number, raw in enumerate(stream):
+            line = raw.removesuffix(b"\n").removesuffix(b"\r")
+            if number == 0:
+                line = line.removeprefix(codecs.BOM_UTF8)
+            yield line.decode(encoding, errors="replace" if encoding == "cp1252" else "strict")
 
-def parse_member(data: bytes) -> tuple[list[str], Iterator[list[str]]]:
-    """(header, iterator of field lists) of one CSV member."""
-    lines = member_lines(decode_member(data))
-    if not lines:
-        return [], iter(())
-    header = [h.strip() for h in next(csv.reader([lines[0]], delimiter=";", quotechar='"'))]
-    records = csv.reader(lines[1:], delimiter=";", quotechar='"', doublequote=True)
-    return header, records
+
+def inspect_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, list[str], int]:
+    """(encoding, header, number of records) of a member, which is read to
+    its end once; raises one of ``READ_ERRORS`` when that fails."""
+    for encoding in ("utf-8", "cp1252"):
+        try:
+            lines = member_lines(archive, info, encoding)
+            header = [name.strip() for name in split_fields(next(lines, ""))]
+            return encoding, header, sum(1 for _ in lines)
+        except UnicodeDecodeError:
+            continue
+    raise ValueError("no encoding fits")
 
 
 def csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -80,42 +98,47 @@ def member_base_name(name: str) -> str:
 def _open(content: bytes) -> zipfile.ZipFile | None:
     try:
         return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except READ_ERRORS:
         return None
 
 
-def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _expander(needed: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Unpack the members whose header names all of ``needed``."""
     columns = ["ARCHIVE", "MEMBER", "RECORD", *STATEMENT_HEADER]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            archive = _open(content)
-            if archive is None:
-                continue
-            for info in csv_members(archive):
-                try:
-                    header, records = parse_member(archive.read(info))
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, csv.Error):
-                    continue
-                if not set(STATEMENT_HEADER) <= set(header):
-                    continue
-                index = {name: header.index(name) for name in STATEMENT_HEADER}
-                member = member_base_name(info.filename)
-                rows: list[list] = []
-                for number, fields in enumerate(records, start=1):
-                    values = [fields[i] if i < len(fields) and fields[i] != "" else None for i in index.values()]
-                    rows.append([path, member, number, *values])
-                    if len(rows) >= BATCH_ROWS:
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                archive = _open(content)
+                for info in csv_members(archive) if archive else ():
+                    try:
+                        encoding, header, _ = inspect_member(archive, info)
+                    except READ_ERRORS:
+                        continue
+                    if not set(needed) <= set(header):
+                        continue
+                    places = [header.index(name) if name in header else None for name in STATEMENT_HEADER]
+                    member, rows = member_base_name(info.filename), []
+                    for number, line in enumerate(member_lines(archive, info, encoding)):
+                        if number == 0:
+                            continue
+                        fields = split_fields(line)
+                        values = [fields[i] or None if i is not None and i < len(fields) else None for i in places]
+                        rows.append([path, member, number, *values])
+                        if len(rows) >= BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+                    if rows:
                         yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+
+    return expand
 
 
 def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["ARCHIVE", "MEMBER", "STATUS", "ROWS", "REASON"]
     for batch in batches:
         out: list[list] = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["path"], batch["content"], strict=True):
             archive = _open(content)
             if archive is None:
                 out.append([path, None, "unreadable", None, "archive cannot be opened as ZIP"])
@@ -123,14 +146,15 @@ def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for info in csv_members(archive):
                 member = member_base_name(info.filename)
                 try:
-                    header, records = parse_member(archive.read(info))
-                    missing = [c for c in LOADABLE_HEADER if c not in header]
-                    if missing:
-                        out.append([path, member, "missing_columns", None, "missing " + ", ".join(missing)])
-                    else:
-                        out.append([path, member, "ok", sum(1 for _ in records), None])
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, csv.Error) as err:
+                    _, header, records = inspect_member(archive, info)
+                except READ_ERRORS as err:
                     out.append([path, member, "unreadable", None, f"member cannot be read: {err}"])
+                    continue
+                missing = [c for c in LOADABLE_HEADER if c not in header]
+                if missing:
+                    out.append([path, member, "missing_columns", None, "missing " + ", ".join(missing)])
+                else:
+                    out.append([path, member, "ok", records, None])
         yield pd.DataFrame(out, columns=columns).astype({"ROWS": "Int64"})
 
 
@@ -138,12 +162,12 @@ def _spread(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").repartition("path")
 
 
-def expand_zip(archives: DataFrame) -> DataFrame:
+def expand_zip(archives: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """One row per data record of every readable CSV member whose header
-    names all six statement fields: archive path, member base name, 1-based
+    names all ``needed`` fields (default all six statement fields): archive path, member base name, 1-based
     record number and the six fields as text (empty fields as null).
     Archives that cannot be opened give no rows."""
-    return _spread(archives).mapInPandas(_expand_batches, RECORD_SCHEMA)
+    return _spread(archives).mapInPandas(_expander(needed or STATEMENT_HEADER), RECORD_SCHEMA)
 
 
 def isolate_bad_files(archives: DataFrame) -> DataFrame:
@@ -156,7 +180,7 @@ def isolate_bad_files(archives: DataFrame) -> DataFrame:
 def archive_statements(archives: DataFrame) -> DataFrame:
     """Archive records in the layout of ``statement_rows``: ``file_path``
     is ``<archive>!<member>`` and ``line_no`` the record number."""
-    records = expand_zip(archives)
+    records = expand_zip(archives, LOADABLE_HEADER)
     return records.select(
         F.concat_ws("!", "ARCHIVE", "MEMBER").alias("file_path"),
         F.col("RECORD").alias("line_no"),

@@ -53,11 +53,3 @@ def statement_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "listing_pages")
-
-
-def archive_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Archives landed as files, with the same columns as
-    ``statement_archives`` (Spark's ``binaryFile`` source)."""
-    return spark.read.format("binaryFile").load(path_glob).withColumnRenamed(
-        "modificationTime", "modification_time"
-    )

@@ -1,12 +1,13 @@
 """Structured Streaming versions of the ledger load and the reports.
 
 Statement rows arrive as files in a landing folder. Each micro-batch is
-cleaned and checked exactly as the batch load does it; duplicates are
-removed across the whole stream by a stateful ``dropDuplicates`` on one key
-column: the five cleaned values for rows that pass the checks, the
-(file_path, line_no) of the line for rows that do not. The state lives in
-the query's checkpoint, so it survives restarts; at scale use the RocksDB
-state store provider (``spark.sql.streaming.stateStore.providerClass``).
+cleaned and checked exactly as the batch load does it. A line that lands twice
+is dropped by a stateful ``dropDuplicates`` over the whole stream. The state
+lives in the query's checkpoint, so it survives restarts; at scale use the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). The
+ledger load also compares each batch with the rows stored by earlier ones:
+a passing row whose cleaned values are stored already goes to the quarantine
+as ``duplicate``.
 
 Sinks are written with ``foreachBatch`` into folders named by batch id and
 overwritten when a batch is replayed, so after any number of stops and
@@ -18,14 +19,15 @@ changes, and readers take the latest committed version.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import reports
-from balancete.plans.warehouse import path_exists
+from balancete.plans.warehouse import list_names, path_exists
 
 STATEMENT_SCHEMA = (
     "file_path string, line_no bigint, data string, reg_ans string, cd_conta_contabil string, "
@@ -43,9 +45,10 @@ def statement_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     )
 
 
-def checked_stream(stream: DataFrame, registry: DataFrame) -> DataFrame:
-    """Cleaned rows with ``REASON`` (null for rows to store), each stored
-    row and each rejected line once over the whole stream."""
+def checked_stream(stream: DataFrame, registry: DataFrame, by_content: bool) -> DataFrame:
+    """Cleaned rows with ``REASON`` (null for rows that pass the checks), each
+    line once over the whole stream. With ``by_content`` passing rows with
+    equal cleaned values also count once."""
     cleaned = ledger_ops.with_registration(
         stream.select(
             "file_path",
@@ -53,12 +56,12 @@ def checked_stream(stream: DataFrame, registry: DataFrame) -> DataFrame:
             *[F.col(c).alias(f"raw_{c}") for c in ("reg_ans", "vl_saldo_inicial", "vl_saldo_final")],
             *ledger_ops.cleaned_columns(),
         ),
-        F.broadcast(ledger_ops.registered_ids(registry)),
+        ledger_ops.registered_ids(registry),
     )
     reason = ledger_ops.precheck_reason()
-    key = F.when(
-        reason.isNull(), F.to_json(F.struct(*[F.col(c).cast("string") for c in ledger_ops.LEDGER_COLUMNS]))
-    ).otherwise(F.concat_ws("\u0000", F.lit("line"), F.col("file_path"), F.col("line_no").cast("string")))
+    line = F.concat_ws("\u0000", F.lit("line"), F.col("file_path"), F.col("line_no").cast("string"))
+    content = F.to_json(F.struct(*[F.col(c).cast("string") for c in ledger_ops.LEDGER_COLUMNS]))
+    key = F.when(reason.isNull(), content).otherwise(line) if by_content else line
     return cleaned.withColumn("REASON", reason).withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
 
 
@@ -76,21 +79,39 @@ def start_ledger_stream(
 ) -> StreamingQuery:
     """Keep a typed ledger (and a quarantine of rejected lines) current
     from a stream of statement rows."""
-    checked = checked_stream(stream, registry)
+    checked = checked_stream(stream, registry, by_content=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        """Store the first row of each content; later ones are duplicates.
+        Only earlier batches count as stored, so a replay gives the same."""
+        earlier = [n for n in list_names(batch.sparkSession, ledger_dir) if int(n.split("=")[1]) < batch_id]
+        same = Window.partitionBy("_passed", *ledger_ops.LEDGER_COLUMNS).orderBy("file_path", "line_no")
+        ranked = batch.withColumn("_passed", F.col("REASON").isNull()).withColumn("_rank", F.row_number().over(same))
+        repeated = F.col("_rank") > 1
+        if earlier:
+            stored = read_ledger_batches(batch.sparkSession, ledger_dir, earlier).select(
+                *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS], F.lit(True).alias("_stored")
+            )
+            equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS]
+            ranked = ranked.join(stored, reduce(lambda a, b: a & b, equal), "left")
+            repeated = repeated | F.col("_stored").isNotNull()
+        reason = F.when(F.col("_passed") & repeated, "duplicate").otherwise(F.col("REASON"))
+        judged = ranked.withColumn("REASON", reason).persist()
         try:
-            ledger_ops.stored_rows(batch).write.mode("overwrite").parquet(_batch_path(ledger_dir, batch_id))
-            ledger_ops.rejected_rows(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+            ledger_ops.stored_rows(judged).write.mode("overwrite").parquet(_batch_path(ledger_dir, batch_id))
+            ledger_ops.rejected_rows(judged).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_ledger_batches(spark: SparkSession, ledger_dir: str, batches: list[str]) -> DataFrame:
+    return spark.read.schema(ledger_ops.LEDGER_SCHEMA).parquet(*[f"{ledger_dir}/{name}" for name in batches])
+
+
 def read_stream_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The ledger written by ``start_ledger_stream``."""
     if not path_exists(spark, ledger_dir):
@@ -101,7 +122,7 @@ def read_stream_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def category_updates(checked: DataFrame, registry: DataFrame, category: str = reports.DEFAULT_CATEGORY) -> DataFrame:
     """Running rows and total per (canonical name, date) of one category,
     as a streaming aggregation emitting the groups changed by each batch."""
-    names = F.broadcast(reports.registry_names(registry))
+    names = reports.registry_names(registry)
     rows = checked.where(F.col("REASON").isNull() & (F.col("DESCRICAO") == reports.category_value(category)))
     joined = rows.join(names, rows["REG_ANS"] == names["REGISTRO_ANS"])
     return joined.groupBy("CANONICAL_NAME", "DATA").agg(
@@ -111,13 +132,14 @@ def category_updates(checked: DataFrame, registry: DataFrame, category: str = re
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame | None:
     """The newest committed version under ``snapshot_dir``, or None."""
-    if not path_exists(spark, snapshot_dir):
-        return None
-    versions = spark.read.parquet(snapshot_dir).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return spark.read.parquet(f"{snapshot_dir}/version={newest}")
+    versions = committed_versions(spark, snapshot_dir)
+    return spark.read.parquet(f"{snapshot_dir}/version={versions[-1]}") if versions else None
+
+
+def committed_versions(spark: SparkSession, snapshot_dir: str) -> list[int]:
+    """Numbers of the snapshots that were written to the end, ascending."""
+    numbers = sorted(int(n.split("=")[1]) for n in list_names(spark, snapshot_dir) if n.startswith("version="))
+    return [n for n in numbers if path_exists(spark, f"{snapshot_dir}/version={n}/_SUCCESS")]
 
 
 def start_category_totals(
@@ -135,25 +157,19 @@ def start_category_totals(
     """Maintain per-(canonical name, date) totals of one category; with
     ``report_dir``, also republish the top-``k`` report over ``months``
     up to ``as_of`` after every batch."""
-    updates = category_updates(checked_stream(stream, registry), registry, category)
+    updates = category_updates(checked_stream(stream, registry, by_content=True), registry, category)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = None
-        if path_exists(spark, totals_dir):
-            done = [
-                v for v in spark.read.parquet(totals_dir).select("version").distinct().collect()
-                if v.version < batch_id
-            ]
-            if done:
-                last = max(v.version for v in done)
-                previous = spark.read.parquet(f"{totals_dir}/version={last}")
-        merged = batch if previous is None else previous.join(
-            batch.select("CANONICAL_NAME", "DATA"),
-            [previous["CANONICAL_NAME"].eqNullSafe(batch["CANONICAL_NAME"]), previous["DATA"].eqNullSafe(batch["DATA"])],
-            "left_anti",
-        ).unionByName(batch)
+        done = [v for v in committed_versions(spark, totals_dir) if v < batch_id]
+        batch = batch.persist()
+        merged = batch
+        if done:
+            previous = spark.read.parquet(f"{totals_dir}/version={done[-1]}")
+            same = previous["CANONICAL_NAME"].eqNullSafe(batch["CANONICAL_NAME"]) & previous["DATA"].eqNullSafe(batch["DATA"])
+            merged = previous.join(batch, same, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{totals_dir}/version={batch_id}")
+        batch.unpersist()
         if report_dir is not None:
             current = spark.read.parquet(f"{totals_dir}/version={batch_id}")
             top_from_totals(current, category, as_of, months, k).write.mode("overwrite").parquet(

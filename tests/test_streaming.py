@@ -48,8 +48,12 @@ def test_stream_ledger_restart(spark, setup):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     quarantined = spark.read.parquet(f"{run}/quarantine").select("FILE_PATH", "LINE_NO", "REASON")
-    rejected = wh.read("rejected_rows").where("REASON != 'duplicate'").select("FILE_PATH", "LINE_NO", "REASON")
-    assert quarantined.exceptAll(rejected).count() == 0 and rejected.exceptAll(quarantined).count() == 0
+    rejected = wh.read("rejected_rows").select("FILE_PATH", "LINE_NO", "REASON")
+    other = "REASON != 'duplicate'"
+    assert quarantined.where(other).exceptAll(rejected.where(other)).count() == 0
+    assert rejected.where(other).exceptAll(quarantined.where(other)).count() == 0
+    # Which copy comes first depends on arrival, their number does not.
+    assert quarantined.count() == rejected.count()
 
 
 def test_stream_ledger_and_totals_equal_batch(spark, setup):
