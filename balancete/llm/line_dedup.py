@@ -73,29 +73,38 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     source = docs.select(row, order.alias("_order"), F.xxhash64("text").alias("_content"), "text")
-    cut = with_chunks(source.drop("_row")).select(
-        "_order", "_content", F.posexplode("chunks").alias("position", "chunk")
-    )
-    cut = cut.where("chunk.lines > 1").select(
-        "_order", "_content", "position", F.col("chunk.body").alias("body"), F.xxhash64("chunk.body").alias("hash")
-    )
-    places = stored(cut.drop("body"), "chunk-hashes")
-    repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    repeated = stored(repeated, "repeated-hashes")
+    key = ["_order", "_content"]
+
+    # Hashes first: one small row per chunk of several lines.
+    hashes = F.transform("chunks", lambda chunk: F.struct(F.xxhash64(chunk["body"]).alias("hash"), chunk["lines"].alias("lines")))
+    # An outer explode, since Spark would compute the array again to filter
+    # out empty ones, and there are none.
+    cut = with_chunks(source.drop("_row")).select(*key, hashes.alias("hashes"))
+    places = cut.select(*key, F.posexplode_outer("hashes").alias("position", "chunk")).where("chunk.lines > 1")
+    places = stored(places.select(*key, "position", "chunk.hash"), "chunk-hashes")
+    again = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    repeated = stored(places.join(again, "hash", "left_semi"), "repeated-chunks")
 
     # Grouping by the body compares bytes. Different bodies under one hash
-    # are told apart here and left alone.
-    bodies = cut.join(repeated, "hash", "left_semi").groupBy("hash", "body").agg(F.min("_order").alias("first"))
-    verified = bodies.groupBy("hash").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("bodies"))
-    verified = verified.where("bodies = 1").drop("bodies")
-    found = places.join(verified, "hash")
-    own = found.where("_order = first").groupBy("_order", "_content", "hash").agg(F.min("position").alias("position"))
-    extra = found.join(own, ["_order", "_content", "hash", "position"], "left_anti")
-    removed = stored(
-        extra.groupBy("_order", "_content").agg(F.collect_set("position").alias("_removed")), "removed-chunks"
+    # are told apart here and left alone. Texts always move by a merge join,
+    # so the job behaves alike at every size.
+    wanted = repeated.groupBy(*key).agg(F.collect_set(F.struct("position", "hash")).alias("wanted"))
+    met = with_chunks(source.drop("_row").join(wanted.hint("merge"), key))
+    bodies = F.transform(
+        "wanted", lambda w: F.struct(w["hash"].alias("hash"), F.get("chunks", w["position"])["body"].alias("body"))
     )
-
-    marked = with_chunks(source.join(removed, ["_order", "_content"], "left"))
+    bodies = met.select("_order", bodies.alias("bodies")).select("_order", F.explode_outer("bodies").alias("b"))
+    bodies = bodies.groupBy("b.hash", "b.body").agg(F.min("_order").alias("first"))
+    verified = bodies.groupBy("hash").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("bodies"))
+    verified = stored(verified.where("bodies = 1").drop("bodies"), "verified-chunks")
+    found = repeated.join(verified, "hash")
+    own = found.where("_order = first").groupBy(*key, "hash").agg(F.min("position").alias("position"))
+    extra = found.join(own, [*key, "hash", "position"], "left_anti")
+    removed = stored(extra.groupBy(*key).agg(F.collect_set("position").alias("_removed")), "removed-chunks")
+
+    # Only texts that lose something are cut again.
+    marked = source.join(removed.hint("merge"), key, "left").withColumnRenamed("text", "_text")
+    marked = with_chunks(marked.withColumn("text", F.when(F.col("_removed").isNotNull(), F.col("_text"))))
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
     kept = F.filter("chunks", lambda _, i: ~F.array_contains(F.col("_gone"), i))
     split = marked.withColumn("_gone", gone).withColumn("_kept", kept)
@@ -103,12 +112,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def lines(chunks: str) -> Column:
         return F.aggregate(chunks, F.lit(0), lambda total, chunk: total + chunk["lines"])
 
+    whole = F.coalesce("_text", F.lit(""))
     added = {
-        "n_lines": lines("chunks"),
+        "n_lines": F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1,
         "removed_lines": lines("chunks") - lines("_kept"),
         "removed_chunks": F.size("_gone"),
     }
-    text = F.when(F.size("_gone") == 0, F.col("text")).otherwise(F.array_join("_kept.body", "\n"))
+    text = F.when(F.size("_gone") == 0, F.col("_text")).otherwise(F.array_join("_kept.body", "\n"))
     passed = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns if c not in added]
     return split.select(*passed, *[value.alias(name) for name, value in added.items()])
 
