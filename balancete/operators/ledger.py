@@ -316,7 +316,7 @@ def restatement_impact(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
 def literal_dedup_rows(
     raw: DataFrame, registry_side: DataFrame, keys: list[str] | None = None, chunk_rows: int = 50_000
 ) -> DataFrame:
-    """Ledger rows under the original loader's duplicate rule: right after
+    """Ledger rows under the first-per-chunk duplicate rule: right after
     cleaning, keep only the first line of each group of equal cleaned
     ``keys`` (default ``REG_ANS``) per file and chunk of ``chunk_rows``
     lines; then apply the registry, balance and description checks. No

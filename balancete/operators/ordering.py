@@ -61,8 +61,7 @@ def keep_first_per_chunk(
 
 
 # DuckDB SQL over ``statement_rows``: the first line per raw operator id in
-# each 50,000-line chunk of each file (tests ``keep_first_per_chunk`` as the
-# original loader's rule).
+# each 50,000-line chunk of each file (tests ``keep_first_per_chunk``).
 FIRST_PER_CHUNK_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM statement_rows),
 numbered AS (

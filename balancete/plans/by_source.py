@@ -346,7 +346,7 @@ def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_ledger_literal_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger under the original first-per-operator-per-chunk rule."""
+    """Ledger that keeps one line per operator and 50,000-line chunk."""
     wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
     return loads.load_ledger_literal_dedup(tables.statement_rows(spark, source_dir), wh)
 

@@ -125,7 +125,7 @@ def load_csv_folder(
 def load_ledger_literal_dedup(
     statements: DataFrame, wh: Warehouse, keys: list[str] | None = None, chunk_rows: int = 50_000
 ) -> DataFrame:
-    """Store the ledger under the original loader's duplicate rule (first
+    """Store the ledger under the first-per-chunk duplicate rule (first
     line per operator in each chunk of each file, before the checks) in
     the table ``ledger_literal``."""
     registry = stored_registry(wh)

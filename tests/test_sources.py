@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import os
 import zipfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators.ordering import keep_first_per_chunk, line_ordinal
+from balancete.plans import loads
+from balancete.plans.warehouse import MissingTableError, Warehouse
 from balancete.sources import archives, listings
 
 # Made-up listing page: anchors in every quoting style, case and layout,
@@ -109,3 +115,68 @@ def test_keep_first_per_chunk_brute_force(spark):
                 seen.add((f, i // 4, k))
                 expected.append((f, n))
     assert got == sorted(expected)
+
+
+def test_bad_members_are_reported_and_the_rest_load(spark):
+    # Made-up members, damaged on purpose.
+    head = b"DATA;REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_INICIAL;VL_SALDO_FINAL\n"
+    line = b"2024-01-01;1;4111;%s;1,00;2,00\n"
+    members = {
+        "quote.csv": head + line % b'say "so' + line % b'"x;""y"' + line % b"last",
+        "inner.csv": head + line % b"one\rtwo" + (line % b"end").replace(b"\n", b"\r\n"),
+        "long.csv": head + line % (b"x" * 300_000),
+        "broken.csv": head + line % bytes(range(65, 91)) * 400,
+        "locked.csv": head + line % b"secret",
+    }
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as target:
+        for name, data in members.items():
+            target.writestr(name, data)
+        places = {i.filename: i.header_offset for i in target.infolist()}
+    content = bytearray(buffer.getvalue())
+    data = places["broken.csv"] + 30 + len("broken.csv")
+    content[data : data + 20] = b"\xff" * 20
+    # The first flag bit, in both headers of the member, says it is encrypted.
+    content[places["locked.csv"] + 6] |= 1
+    content[content.rindex(b"PK\x01\x02") + 8] |= 1
+    table = spark.createDataFrame([("a/1T2024.zip", content)], "path string, content binary")
+    status = {r.MEMBER: (r.STATUS, r.ROWS) for r in archives.isolate_bad_files(table).collect()}
+    bad = ("unreadable", None)
+    assert status == {"quote.csv": ("ok", 3), "inner.csv": ("ok", 2), "long.csv": ("ok", 1), "broken.csv": bad, "locked.csv": bad}
+    found = {(r.MEMBER, r.RECORD): r.DESCRICAO for r in archives.expand_zip(table).collect()}
+    assert found == {
+        ("quote.csv", 1): 'say "so',
+        ("quote.csv", 2): 'x;"y',
+        ("quote.csv", 3): "last",
+        ("inner.csv", 1): "one\rtwo",
+        ("inner.csv", 2): "end",
+        ("long.csv", 1): "x" * 300_000,
+    }
+
+
+def test_folder_load_binds_any_width_and_reports_bad_files(spark, scratch):
+    # A made-up delivery.
+    folder = f"{scratch}/delivery"
+    filler = ";".join(f"C{i}" for i in range(40))
+    files = {
+        "Relatorio_Operadoras_Ativas.csv": 'Razao_Social;Registro_ANS\n"ALFA;\nSUL";000007\n',
+        "deep/er/1T2024.csv": f"{filler};VL_SALDO_FINAL;DATA;REG_ANS;DESCRICAO;VL_SALDO_INICIAL\n{';' * 40}2,50;01/01/2024;7;Água;1\n",
+        "2T2024.csv": "DATA;REG_ANS\n01/04/2024;7\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+    wh = Warehouse(spark, f"{scratch}/delivery-tables")
+    rows = loads.load_csv_folder(spark, folder, wh).collect()
+    assert [tuple(r) for r in rows] == [(7, "AGUA", Decimal("2.50"), Decimal("1.00"), dt.date(2024, 1, 1))]
+    assert [r.RAZAO_SOCIAL for r in wh.read("registry").collect()] == ["ALFA;\nSUL"]
+    status = {r.FILE_PATH: r.MISSING for r in wh.read("file_status").collect()}
+    assert status == {"deep/er/1T2024.csv": [], "2T2024.csv": ["DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]}
+    with pytest.raises(MissingTableError):
+        loads.load_csv_folder(spark, f"{folder}/deep", wh)
+
+
+def test_attributes_without_space_between(spark):
+    pages = spark.createDataFrame([("u/", '<a class="x"href="1T2024.zip">a</a>')], "url string, html string")
+    assert [r.HREF for r in listings.extract_links(pages, ".zip").collect()] == ["1T2024.zip"]

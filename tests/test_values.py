@@ -228,7 +228,7 @@ def test_registry_reports(spark, expected):
     same(got(by_source.registry_name_collisions, spark, expected), wanted)
 
 
-def test_original_duplicate_rule(spark, expected):
+def test_first_per_chunk_rule(spark, expected):
     number, rows, seen = defaultdict(int), [], set()
     for path, line in sorted(expected.lines):
         chunk, number[path] = number[path] // 50_000, number[path] + 1
