@@ -7,8 +7,8 @@ pivots, and the vectors met there are ranked by the footrule distance between
 the two orders, the sum of the differences in place. The best of them are
 compared again by their exact cosine in double precision.
 
-The pivots are the only thing fitted on a sample: ``PIVOTS`` different vectors
-out of at most four times as many, chosen by a hash of their ids. Every vector
+The pivots are the only thing fitted on a sample: ``PIVOTS`` vectors that lie
+far apart, out of eight times as many taken by a hash of their ids. Every vector
 is indexed. The index is split into blocks of about ``BLOCK_VECTORS`` vectors,
 the queries into blocks of about ``BLOCK_QUERIES``, and each pair of blocks is
 one group, so no task grows with the table.
@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from balancete.session import stored
 from balancete.sources.tables import read_table
 
-PIVOTS = 256
+PIVOTS = 128
 # Nearest pivots that describe a vector.
-PLACES = 32
+PLACES = 96
 # Share of a block's vectors, and least number, whose exact cosine is computed.
-RERANKED_SHARE = 0.08
+RERANKED_SHARE = 0.15
 RERANKED = 200
 BLOCK_VECTORS = 1 << 14
 BLOCK_QUERIES = 1 << 12
@@ -53,10 +53,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
-    """Up to ``pivots`` different unit vectors from a bounded sample."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * pivots).collect()
-    chosen = list(dict.fromkeys(tuple(row.v) for row in sample))[:pivots]
-    return unit(np.array(chosen))
+    """Up to ``pivots`` unit vectors from a bounded sample, each the one
+    farthest from those before it, so that a crowd of equal or close vectors
+    gives one pivot and not many."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * pivots).collect()
+    if not sample:
+        return np.zeros((0, 0))
+    units = unit(np.array([row.v for row in sample]))
+    chosen, nearest = [0], units @ units[0]
+    while len(chosen) < pivots and nearest.min() < 1 - 1e-9:
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, units @ units[chosen[-1]])
+    return units[chosen]
 
 
 def unit(x: np.ndarray) -> np.ndarray:
