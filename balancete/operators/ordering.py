@@ -48,16 +48,12 @@ def keep_first_per_chunk(
     """Keep, within each file and chunk of ``chunk_rows`` consecutive data
     lines, only the first line (smallest line number) of each group of
     equal ``keys`` (null equal to null). ``lines`` must hold each
-    (file, line) once. The first line per group comes from a partial
-    aggregate, so a key holding a third of the rows costs one value per
-    task, and is matched back on the unique (file, line) pair."""
-    numbered = line_ordinal(lines, file_col, line_col).withColumn(
-        "_chunk", F.floor(F.col("ordinal") / F.lit(chunk_rows))
-    )
-    firsts = numbered.groupBy(file_col, "_chunk", *keys).agg(F.min(line_col).alias(line_col)).select(
-        file_col, line_col
-    )
-    return numbered.join(firsts, [file_col, line_col], "left_semi").drop("ordinal", "_chunk")
+    (file, line) once. A group has at most ``chunk_rows`` rows, and each
+    task forwards only the first one it sees."""
+    chunk = F.floor(F.col("ordinal") / F.lit(chunk_rows))
+    numbered = line_ordinal(lines, file_col, line_col).withColumn("_chunk", chunk)
+    first = F.row_number().over(Window.partitionBy(file_col, "_chunk", *keys).orderBy(line_col))
+    return numbered.withColumn("_first", first).where("_first = 1").drop("ordinal", "_chunk", "_first")
 
 
 # DuckDB SQL over ``statement_rows``: the first line per raw operator id in
