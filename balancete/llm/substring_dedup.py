@@ -224,7 +224,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: i
         ),
         "names",
     )
+    # Stored first, so that the join has a shuffle of its own, in which Spark
+    # splits a name that fills many rows.
     again = named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    again = stored(again, "frequent-names")
     repeated = stored(named.join(again, "name", "left_semi"), "repeated-names")
     documents_met = repeated.select("id", "content").distinct()
     met = texts.join(documents_met, ["id", "content"], "left_semi").groupBy("id", "content").agg(F.first("text").alias("text"))
