@@ -82,7 +82,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     cut = with_chunks(source.drop("_row")).select(*key, hashes.alias("hashes"))
     places = cut.select(*key, F.posexplode_outer("hashes").alias("position", "chunk")).where("chunk.lines > 1")
     places = stored(places.select(*key, "position", "chunk.hash"), "chunk-hashes")
+    # Stored first, so that Spark can split a frequent hash in the join.
     again = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    again = stored(again, "frequent-hashes")
     repeated = stored(places.join(again, "hash", "left_semi"), "repeated-chunks")
 
     # Grouping by the body compares bytes. Different bodies under one hash
