@@ -18,6 +18,7 @@ empty table gives an archive without records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ from balancete.session import checkpoint_dir, stored
 from balancete.sources.tables import read_table
 
 LEAST_SHARED = 1000
-FILE_BYTES = 32 << 20
+FILE_RECORDS = 10_000
 END = "\r\n\r\n"
 RECORD_NAME = "urn:page:"
 RECORD_SCHEMA = (
@@ -46,11 +47,16 @@ def archive_tables(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") ->
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload")
     )
     named = rows.select("*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("size"))
-    owners = stored(named.groupBy("digest").agg(F.max("page_id").alias("owner")), "owners")
-    owned = named.join(owners.withColumnRenamed("owner", "page_id"), ["digest", "page_id"], "left_semi")
-    payloads = stored(owned.select("digest", "payload").dropDuplicates(["digest"]), "payloads")
-
-    revisit = (F.col("size") >= LEAST_SHARED) & (F.col("page_id") != F.col("owner"))
+    shared = named.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    shared = stored(shared.where("n > 1").drop("n"), "shared-payloads")
+    # Only payloads that occur again need a choice.
+    owned = named.join(shared, "digest", "left")
+    once = owned.where("owner IS NULL").select("digest", "payload")
+    chosen = owned.where("page_id = owner").select("digest", "payload").dropDuplicates(["digest"])
+    payloads = stored(once.unionByName(chosen), "payloads")
+
+    other = F.coalesce(F.col("page_id") != F.col("owner"), F.lit(False))
+    revisit = (F.col("size") >= LEAST_SHARED) & other
     address = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size")
     body = F.length(http) + len(END) + F.when(revisit, 0).otherwise(F.col("size"))
@@ -71,7 +77,7 @@ def archive_tables(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") ->
         F.lit("Content-Type: application/http; msgtype=response"),
         line("Content-Length", body),
     )
-    small = named.select("page_id", "url", "digest", "size", F.sha1("payload").alias("sha1")).join(owners, "digest")
+    small = named.select("page_id", "url", "digest", "size", F.sha1("payload").alias("sha1")).join(shared, "digest", "left")
     headers = small.select(
         "page_id", F.concat(header, F.lit(END), http, F.lit(END)).alias("header"), F.when(~revisit, F.col("digest")).alias("digest")
     )
@@ -79,17 +85,13 @@ def archive_tables(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") ->
 
 
 def write_warc(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
-    """Join the original records and write them as WARC files of about
-    ``FILE_BYTES``. Two line ends close a record, so a record is a line of
-    Spark's text writer with that separator."""
-    records = headers.join(payloads, "digest", "left").select(
-        F.concat("header", F.coalesce("payload", F.lit(""))).alias("record")
-    )
-    size = headers.join(payloads.select("digest", F.octet_length("payload").alias("n")), "digest", "left").agg(
-        F.sum(F.coalesce("n", F.lit(0)) + F.octet_length("header"))
-    )
-    files = max(1, -(-int(size.first()[0] or 0) // FILE_BYTES))
-    records.repartition(files).write.option("lineSep", END).text(folder)
+    """Join the original records and write them as compressed WARC files. Two
+    line ends close a record, so a record is a line of Spark's text writer
+    with that separator."""
+    whole = headers.join(payloads, "digest").select(F.concat("header", "payload").alias("record"))
+    revisits = headers.where("digest IS NULL").select(F.col("header").alias("record"))
+    writer = whole.unionByName(revisits).write.option("maxRecordsPerFile", FILE_RECORDS)
+    writer.option("lineSep", END).option("compression", "gzip").text(folder)
 
 
 def parse_records(content: bytes) -> Iterator[tuple]:
@@ -125,7 +127,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(parse_records(content.as_py()))
+                rows = list(parse_records(gzip.decompress(content.as_py())))
                 if rows:
                     columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names)
