@@ -238,6 +238,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: i
     kinds = repeated.groupBy("name", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("at"))
     kinds = stored(kinds, "surroundings")
     sizes = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    sizes = stored(sizes, "group-sizes")
     wanted = kinds.join(sizes, "name").select("name", "around", "kinds", "at.*")
     wanted = wanted.groupBy("id", "content").agg(
         F.collect_list(F.struct("name", "around", "kinds", "place", "left", "right")).alias("wanted")
