@@ -83,7 +83,7 @@ def archive_ledger_status(wh: Warehouse) -> DataFrame:
     """Per archive and member of the last load from archives: its status, and
     for loadable ones the records read, rejected by reason, and stored."""
     counts = wh.read("ledger_quality").withColumnRenamed("LINES", "COUNTED")
-    reasons = ["NULL_ID", "UNREGISTERED", "BAD_AMOUNT", "LONG_DESCRIPTION", "DUPLICATE", "STORED"]
+    reasons = [*(reason.upper() for reason in ledger_ops.REASONS), "STORED"]
     status = wh.read("archive_status")
     joined = status.join(counts, F.concat_ws("!", "ARCHIVE", "MEMBER") == F.col("FILE_PATH"), "left")
     zero = F.when(F.col("STATUS") == "ok", F.lit(0).cast("bigint"))

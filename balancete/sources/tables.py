@@ -21,15 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-STATEMENT_FIELDS = [
-    "data",
-    "reg_ans",
-    "cd_conta_contabil",
-    "descricao",
-    "vl_saldo_inicial",
-    "vl_saldo_final",
-]
-
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"

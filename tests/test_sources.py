@@ -9,7 +9,6 @@ import zipfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from balancete.operators.ordering import keep_first_per_chunk, line_ordinal
 from balancete.plans import loads
