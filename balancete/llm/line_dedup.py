@@ -1,25 +1,25 @@
-"""Remove passages of several lines that repeat anywhere in the corpus.
+"""Remove passages of lines that repeat anywhere in the corpus.
 
-Documents are cut into chunks of lines where the content says so: a rolling
-hash runs over the hashes of neighbouring lines, and a chunk begins at each
-local minimum. The cut depends only on the lines around it, so a passage
-keeps its chunks wherever it stands, whatever precedes it. Chunks average
-three lines, and inner chunks have two at least.
+A passage is a run of at least two successive lines, or a single line of more
+than ``LONG_LINE`` words. Every two successive lines of a document are one
+window and every long line is another, so a passage is found from its first
+line to its last, whatever stands around it. A window that stands earlier too,
+in the order of ``doc_id`` and position, loses its lines. The first copy of
+each line therefore stays.
 
-Chunks with equal hashes are candidates, and candidates are grouped by their
-bytes: only chunks that are really equal count as repeats. The first one
-stays, in the order of ``doc_id`` and position; the others are removed.
-Chunks of a single line are never removed.
+Windows with equal hashes are candidates, and candidates are grouped by their
+bytes: only windows that are really equal count as repeats.
 
-All steps are DataFrame functions. Copies of a chunk collapse in partial
+All steps are DataFrame functions. Copies of a window collapse in partial
 aggregation before any shuffle, so a passage that a third of all documents
 share is no hot key there.
 
-Lines end at LF. Null texts stay null and empty texts stay empty. Rows that
-repeat both id and text count as one document and get the same result. A null
-``doc_id`` is a document of its own that comes last. Extra columns pass
-through unless they bear the name of an output column, and an empty table
-gives an empty result.
+Lines end at LF. Blank lines match nothing and do not part the lines around
+them; they go or stay with the line above. Null texts stay null and empty
+texts stay empty. Rows that repeat both id and text count as one document and
+get the same result. A null ``doc_id`` is a document of its own that comes
+last. Extra columns pass through unless they bear the name of an output
+column, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,97 +31,106 @@ from balancete.llm.shared import documents
 from balancete.session import stored
 
 LAST = (1 << 63) - 1
-
-
-def _after(array: Column, n: int) -> Column:
-    return F.slice(array, n + 1, F.greatest(F.size(array), F.lit(0)) + 1)
-
-
-def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``chunks``: the text cut at content-defined lines, as an array of
-    (``body``, ``lines``). Joining the bodies with LF gives the text."""
-    lined = docs.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-    hashed = lined.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    # _rolling[i] covers lines i and i + 1, and speaks for a cut before i + 1.
-    rolling = F.zip_with("_hashes", _after(F.col("_hashes"), 1), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    rolled = hashed.withColumn("_rolling", rolling)
-    neighbours = F.arrays_zip(
-        F.concat(F.array(F.lit(None).cast("long")), "_rolling").alias("before"),
-        F.col("_rolling").alias("here"),
-        _after(F.col("_rolling"), 1).alias("after"),
-    )
-    lowest = F.transform(
-        neighbours,
-        lambda x, i: F.when((x["here"] < x["before"]) & (x["here"] < x["after"]), i + 1),
-    )
-    cut = rolled.withColumn("_starts", F.concat(F.array(F.lit(0)), F.array_compact(lowest)))
-    ends = F.concat(_after(F.col("_starts"), 1), F.array(F.size("_lines")))
-    spans = cut.withColumn("_ends", ends)
-    chunks = F.zip_with(
-        "_starts",
-        "_ends",
-        lambda start, end: F.struct(
-            F.array_join(F.slice("_lines", start + 1, end - start), "\n").alias("body"), (end - start).alias("lines")
-        ),
-    )
-    return spans.withColumn("chunks", chunks).drop("_lines", "_hashes", "_rolling", "_starts", "_ends")
+# A single line is a passage when it has more words than this.
+LONG_LINE = 50
+
+
+def with_lines(docs: DataFrame) -> DataFrame:
+    """Add ``pieces``: the text cut before each line that is not blank.
+    Joining them with LF gives the text. ``lines`` has the line that each
+    piece begins with."""
+    cut = docs.withColumn("pieces", F.split(F.coalesce("text", F.lit("")), r"\n(?=[^\S\n]*\S)", -1))
+    return cut.withColumn("lines", F.transform("pieces", lambda piece: F.substring_index(piece, "\n", 1)))
+
+
+def line_windows(docs: DataFrame, key: list[str]) -> DataFrame:
+    """``position``, ``length`` (in lines) and ``hash`` of every window."""
+    # Only the first line of a text can be blank here.
+    hashes = F.transform("lines", lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)))
+    hashed = with_lines(docs).select(*key, "lines", hashes.alias("hashes"))
+
+    def windows(line: Column, i: Column) -> Column:
+        own, following = F.get("hashes", i), F.get("hashes", i + 1)
+        pair = F.when(own.isNotNull() & following.isNotNull(), F.xxhash64(own, following))
+        # So many words have at least so many bytes; they are counted later.
+        single = F.when(F.octet_length(line) > 2 * LONG_LINE, own)
+        return F.array(
+            F.struct(F.lit(2).alias("length"), pair.alias("hash")),
+            F.struct(F.lit(1).alias("length"), single.alias("hash")),
+        )
+
+    # Outer explodes, since Spark would compute the array again to filter out
+    # empty ones, and there are none.
+    placed = hashed.select(*key, F.transform("lines", windows).alias("windows"))
+    placed = placed.select(*key, F.posexplode_outer("windows").alias("position", "both"))
+    placed = placed.select(*key, "position", F.explode_outer("both").alias("window"))
+    return placed.select(*key, "position", "window.length", "window.hash").where("hash IS NOT NULL")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents with ``text`` freed of repeated passages, and with
-    ``n_lines``, ``removed_lines`` and ``removed_chunks``."""
+    ``n_lines``, ``removed_lines`` and ``removed_chunks``, the number of
+    places where lines were removed."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     source = docs.select(row, order.alias("_order"), F.xxhash64("text").alias("_content"), "text")
     key = ["_order", "_content"]
 
-    # Hashes first: one small row per chunk of several lines.
-    hashes = F.transform("chunks", lambda chunk: F.struct(F.xxhash64(chunk["body"]).alias("hash"), chunk["lines"].alias("lines")))
-    # An outer explode, since Spark would compute the array again to filter
-    # out empty ones, and there are none.
-    cut = with_chunks(source.drop("_row")).select(*key, hashes.alias("hashes"))
-    places = cut.select(*key, F.posexplode_outer("hashes").alias("position", "chunk")).where("chunk.lines > 1")
-    places = stored(places.select(*key, "position", "chunk.hash"), "chunk-hashes")
+    # Hashes first: small rows without text.
+    places = stored(line_windows(source.drop("_row"), key), "window-hashes")
     # Stored first, so that Spark can split a frequent hash in the join.
     again = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     again = stored(again, "frequent-hashes")
-    repeated = stored(places.join(again, "hash", "left_semi"), "repeated-chunks")
+    repeated = stored(places.join(again, "hash", "left_semi"), "repeated-windows")
 
     # Grouping by the body compares bytes. Different bodies under one hash
     # are told apart here and left alone. Texts always move by a merge join,
     # so the job behaves alike at every size.
-    wanted = repeated.groupBy(*key).agg(F.collect_set(F.struct("position", "hash")).alias("wanted"))
-    met = with_chunks(source.drop("_row").join(wanted.hint("merge"), key))
+    wanted = repeated.groupBy(*key).agg(F.collect_set(F.struct("position", "length", "hash")).alias("wanted"))
+    met = with_lines(source.drop("_row").join(wanted.hint("merge"), key))
+    # The lines are named twice below: Spark would put a value that is used once
+    # into the function and cut the text again for every window.
     bodies = F.transform(
-        "wanted", lambda w: F.struct(w["hash"].alias("hash"), F.get("chunks", w["position"])["body"].alias("body"))
+        "wanted",
+        lambda w: F.struct(
+            w["hash"].alias("hash"),
+            w["length"].alias("length"),
+            F.concat_ws(
+                "\n", F.get("lines", w["position"]), F.when(w["length"] > 1, F.get("lines", w["position"] + 1))
+            ).alias("body"),
+        ),
     )
-    bodies = met.select("_order", bodies.alias("bodies")).select("_order", F.explode_outer("bodies").alias("b"))
-    bodies = bodies.groupBy("b.hash", "b.body").agg(F.min("_order").alias("first"))
-    verified = bodies.groupBy("hash").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("bodies"))
-    verified = stored(verified.where("bodies = 1").drop("bodies"), "verified-chunks")
-    found = repeated.join(verified, "hash")
-    own = found.where("_order = first").groupBy(*key, "hash").agg(F.min("position").alias("position"))
-    extra = found.join(own, [*key, "hash", "position"], "left_anti")
-    removed = stored(extra.groupBy(*key).agg(F.collect_set("position").alias("_removed")), "removed-chunks")
+    bodies = met.select(bodies.alias("bodies")).select(F.explode_outer("bodies").alias("b")).select("b.*").distinct()
+    enough = (F.col("length") > 1) | (F.regexp_count("body", F.lit(r"\S+")) > LONG_LINE)
+    verified = bodies.groupBy("hash").agg(F.count(F.lit(1)).alias("bodies"), F.bool_and(enough).alias("enough"))
+    verified = verified.where("bodies = 1 AND enough").select("hash")
+    place = F.struct(*key, "position")
+    first = repeated.groupBy("hash").agg(F.min(place).alias("first"))
+    first = stored(first.join(verified, "hash"), "first-windows")
+    extra = repeated.join(first, "hash").where(place != F.col("first"))
+    gone = extra.select(*key, F.explode(F.sequence("position", F.col("position") + F.col("length") - 1)).alias("line"))
+    removed = stored(gone.groupBy(*key).agg(F.collect_set("line").alias("_removed")), "removed-lines")
 
     # Only texts that lose something are cut again.
     marked = source.join(removed.hint("merge"), key, "left").withColumnRenamed("text", "_text")
-    marked = with_chunks(marked.withColumn("text", F.when(F.col("_removed").isNotNull(), F.col("_text"))))
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    kept = F.filter("chunks", lambda _, i: ~F.array_contains(F.col("_gone"), i))
-    split = marked.withColumn("_gone", gone).withColumn("_kept", kept)
-
-    def lines(chunks: str) -> Column:
-        return F.aggregate(chunks, F.lit(0), lambda total, chunk: total + chunk["lines"])
-
-    whole = F.coalesce("_text", F.lit(""))
+    marked = with_lines(marked.withColumn("text", F.when(F.col("_removed").isNotNull(), F.col("_text"))))
+    left = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "_removed")
+    split = marked.withColumn("_kept", F.transform(left, lambda i: F.get("pieces", i)))
+    cleaned = F.when(F.col("_removed").isNull(), F.col("_text")).otherwise(F.array_join("_kept", "\n"))
+    split = split.withColumn("_cleaned", cleaned)
+
+    def line_count(text: str) -> Column:
+        whole = F.coalesce(text, F.lit(""))
+        return F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1
+
+    lines_left = F.when(F.size("_kept") == 0, 0).otherwise(line_count("_cleaned"))
+    runs = F.size(F.array_except("_removed", F.transform("_removed", lambda i: i + 1)))
     added = {
-        "n_lines": F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1,
-        "removed_lines": lines("chunks") - lines("_kept"),
-        "removed_chunks": F.size("_gone"),
+        "n_lines": line_count("_text"),
+        "removed_lines": F.when(F.col("_removed").isNull(), 0).otherwise(line_count("_text") - lines_left),
+        "removed_chunks": F.when(F.col("_removed").isNull(), 0).otherwise(runs),
     }
-    text = F.when(F.size("_gone") == 0, F.col("_text")).otherwise(F.array_join("_kept.body", "\n"))
-    passed = [text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns if c not in added]
+    passed = [F.col("_cleaned").alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns if c not in added]
     return split.select(*passed, *[value.alias(name) for name, value in added.items()])
 
 

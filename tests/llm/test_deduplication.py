@@ -87,13 +87,54 @@ def test_passages_are_removed_after_their_first_place(make_documents):
         if i == 0 or i >= 50:
             assert kept == text and got[i].removed_chunks == 0
         else:
-            # Only the chunks at the borders of the passage may stay.
-            assert sum(line in kept for line in lines) <= 10
+            assert not set(lines) & set(kept.split("\n"))
             assert kept.startswith(text[:100]) and kept.endswith(text[-100:])
             assert got[i].n_lines - got[i].removed_lines == len(kept.split("\n"))
     assert got[3]._order == "x"
 
 
+def passages_by_brute_force(texts):
+    """The texts without the lines that stand earlier too, beside the same
+    neighbour or as a long line."""
+    seen = set()
+    for text in texts:
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for n, i in enumerate(full):
+            windows = [full[n : n + 2]] if n + 1 < len(full) else []
+            windows += [[i]] if len(lines[i].split()) > 50 else []
+            for window in windows:
+                body = tuple(lines[j] for j in window)
+                gone |= set(window) if body in seen else set()
+                seen.add(body)
+        # Blank lines share the fate of the line above.
+        for i, line in enumerate(lines):
+            if not line.strip() and i - 1 in gone:
+                gone.add(i)
+        yield "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+
+
+def test_short_passages_equal_brute_force(make_documents):
+    texts = []
+    for i in range(60):
+        own = prose(500 + i, 60).split("\n")
+        lines = prose(i % 7, 200).split("\n")[i % 3 : i % 3 + 1 + i % 5]
+        paragraph = prose(900 + i % 4, 45 + 4 * (i % 4)).replace("\n", " ")
+        texts.append("\n".join([*own[:2], *lines, "", *own[2:], paragraph, *["", " "][: i % 3]]))
+    texts += ["\n\n" + texts[5], "again\n" * 5, "Contents\n\nfirst", "Contents\n\nsecond"]
+    got = line_dedup.remove_repeated_passages(make_documents(list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines) for r in got] == list(passages_by_brute_force(texts))
+    assert all((r.removed_chunks > 0) == (r.removed_lines > 0) for r in got)
+
+
+def test_passages_of_documents_without_an_id(make_documents):
+    passage = prose(77, 60)
+    docs = make_documents([(i, f"{prose(i, 20)}\n{passage}") for i in range(3)]).selectExpr("* EXCEPT (doc_id)", "NULL AS doc_id")
+    got = line_dedup.remove_repeated_passages(docs).collect()
+    assert sum(passage in r.text for r in got) == 1
+
+
 def removed_by_brute_force(texts, length):
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     for text in texts:
