@@ -66,6 +66,21 @@ def test_near_duplicates_equal_brute_force(make_documents):
     assert got == {i: root(i) for i, _ in texts}
 
 
+@pytest.mark.parametrize("part_members", [2048, 16])
+def test_pairs_among_many_texts_just_below_the_threshold(make_documents, monkeypatch, part_members):
+    monkeypatch.setattr(near_dedup, "PART_MEMBERS", part_members)
+    shared = " ".join(f"shared{i}" for i in range(400))
+    texts = []
+    for pair in range(80):
+        # 0.77 alike across pairs and 0.83 within one.
+        common = " ".join(f"pair{pair}x{i}" for i in range(18))
+        texts += [(2 * pair + n, " ".join([shared, common, *(f"own{pair}x{n}x{i}" for i in range(38))])) for n in (0, 1)]
+    sets = [shingles(text) for _, text in texts]
+    assert len(sets[0] & sets[1]) / len(sets[0] | sets[1]) > 0.8 > len(sets[0] & sets[2]) / len(sets[0] | sets[2]) > 0.75
+    got = near_dedup.near_duplicate_classes(make_documents(texts)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in texts}
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(5)
     elements = pick.integers(0, 1 << 62, 400).astype(np.uint64)
