@@ -6,7 +6,9 @@ sources turn that point into a source. Golden-ratio points fill the unit
 interval evenly, so every stretch of the mix holds the sources in nearly the
 target proportions. The slots of a source are ranked, and the rank names a
 block of the source's documents, which are shuffled by hash and cut into
-blocks of equal size. Past its last block a source starts again.
+blocks of equal size. Past its last block a source starts again. A source
+that the points gave too few slots for its target gets the missing ones at the
+end of the mix.
 
 Nothing depends on the order of rows or partitions, so reruns agree.
 Documents without words (null or blank text) have size 0 and are never taken.
@@ -101,9 +103,21 @@ def schedule(spark: SparkSession, targets: DataFrame, block_words: int = BLOCK_W
     )
     placed = points.withColumn("cell", F.floor(F.col("point") / width)).join(spans, "cell")
     placed = placed.where("low <= point AND point < high").drop("cell", "point", "low", "high")
-    ranked = running_total(placed, ["source_no"], "stretch", ["slot"], "one", "rank")
+    columns = ["slot", "source_no", "source_size", "target", "rank"]
+    ranked = running_total(placed, ["source_no"], "stretch", ["slot"], "one", "rank").select(*columns)
 
     blocks = F.ceil(F.col("source_size") / block_words)
+    goal = F.round("target").cast("long")
+    needed = F.floor(goal / F.col("source_size")) * blocks + F.ceil(goal % F.col("source_size") / block_words)
+    given = placed.groupBy("source_no").agg(F.count(F.lit(1)).alias("given"))
+    short = wanted.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0).cast("long")))
+    short = short.withColumn("needed", needed.cast("long")).where("given < needed")
+    earlier = F.coalesce(F.sum(F.col("needed") - F.col("given")).over(by_number), F.lit(0))
+    late = short.withColumn("slot", slots + earlier - F.col("given")).withColumn(
+        "rank", F.explode(F.sequence("given", F.col("needed") - 1))
+    )
+    ranked = ranked.unionByName(late.withColumn("slot", F.col("slot") + F.col("rank")).select(*columns))
+
     epoch, block = F.floor(F.col("rank") / blocks), F.col("rank") % blocks
     length = F.least(F.lit(block_words), F.col("source_size") - block * block_words)
     left = F.round("target").cast("long") - epoch * F.col("source_size") - block * block_words

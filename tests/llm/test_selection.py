@@ -43,6 +43,15 @@ def test_quality_without_labels_or_rows(labelled):
     assert [r.score for r in scores] == [0.5]
 
 
+def test_small_sources_beside_large_ones_meet_their_targets(spark):
+    sizes = [300_000, 2_000_000, 700_000, *range(10, 210, 10)]
+    rows = [(n, size, size * (1.0 + n % 3 / 2)) for n, size in enumerate(sizes)]
+    targets = spark.createDataFrame(rows, "source_no long, source_size long, target double")
+    slots = mixing.schedule(spark, targets).toPandas()
+    assert slots.slot.is_unique
+    assert slots.groupby("source_no").words.sum().to_dict() == {n: round(target) for n, _, target in rows}
+
+
 def test_mix_meets_its_targets(make_documents, odd_texts):
     texts = odd_texts + [(100 + i, prose(i, 30 + i % 200)) for i in range(300)]
     docs = make_documents(texts, clash=True)
