@@ -150,6 +150,13 @@ def classify_statements(raw: DataFrame, registry_side: DataFrame, buckets: int)
     )
 
 
+def accepted_rows(raw: DataFrame, registry_side: DataFrame, *columns: Column) -> DataFrame:
+    """The distinct cleaned rows that pass every check, beside ``columns`` of
+    their raw row."""
+    checked = with_registration(raw.select(*columns, *cleaned_columns()), registry_side)
+    return checked.where(precheck_reason().isNull()).drop("_registered").distinct()
+
+
 def stored_rows(classified: DataFrame) -> DataFrame:
     """Ledger rows: the classified rows without a reason, five columns."""
     return classified.where(F.col("REASON").isNull()).select(*LEDGER_COLUMNS)
@@ -324,9 +331,7 @@ def literal_dedup_rows(
     from balancete.operators.ordering import keep_first_per_chunk
 
     keys = keys or ["REG_ANS"]
-    lines = distinct_lines(
-        raw, "data", "reg_ans", "descricao", "vl_saldo_inicial", "vl_saldo_final"
-    ).select("file_path", "line_no", *cleaned_columns())
+    lines = raw.select("file_path", "line_no", *cleaned_columns())
     survivors = keep_first_per_chunk(lines, keys, chunk_rows)
     checked = with_registration(survivors, registry_side)
     return checked.where(precheck_reason().isNull()).select(*LEDGER_COLUMNS)

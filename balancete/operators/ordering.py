@@ -47,13 +47,18 @@ def keep_first_per_chunk(
 ) -> DataFrame:
     """Keep, within each file and chunk of ``chunk_rows`` consecutive data
     lines, only the first line (smallest line number) of each group of
-    equal ``keys`` (null equal to null). ``lines`` must hold each
-    (file, line) once. A group has at most ``chunk_rows`` rows, and each
-    task forwards only the first one it sees."""
-    chunk = F.floor(F.col("ordinal") / F.lit(chunk_rows))
-    numbered = line_ordinal(lines, file_col, line_col).withColumn("_chunk", chunk)
-    first = F.row_number().over(Window.partitionBy(file_col, "_chunk", *keys).orderBy(line_col))
-    return numbered.withColumn("_first", first).where("_first = 1").drop("ordinal", "_chunk", "_first")
+    equal ``keys`` (null equal to null). Identical copies of a line count once.
+
+    Only file, line and keys are shuffled to find the lines to keep. They are
+    few, and the whole rows are picked by them."""
+    line = [file_col, line_col]
+    narrow = lines.select(*line, *[k for k in keys if k not in line]).distinct()
+    chunk = F.floor(F.col("ordinal") / F.lit(chunk_rows)).alias("_chunk")
+    numbered = line_ordinal(narrow, file_col, line_col).select("*", chunk)
+    first = numbered.groupBy(file_col, "_chunk", *keys).agg(F.min(line_col).alias("_first"))
+    first = first.select(F.col(file_col).alias("_file"), "_first")
+    kept = lines.join(first, (lines[file_col] == first["_file"]) & (lines[line_col] == first["_first"]), "left_semi")
+    return kept.dropDuplicates(line)
 
 
 # DuckDB SQL over ``statement_rows``: the first line per raw operator id in

@@ -338,8 +338,7 @@ def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """First line per operator id text in each 50,000-line chunk of a file."""
     from balancete.operators.ordering import keep_first_per_chunk
 
-    raw = tables.statement_rows(spark, source_dir).dropDuplicates(["file_path", "line_no"])
-    return keep_first_per_chunk(raw, ["reg_ans"])
+    return keep_first_per_chunk(tables.statement_rows(spark, source_dir), ["reg_ans"])
 
 
 # --- more loads ----------------------------------------------------------------

@@ -7,15 +7,14 @@ registry fails instead of silently storing nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions import base_name
-
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import registry as registry_ops
 from balancete.plans.warehouse import EmptyRegistryError, MissingTableError, Warehouse
+from balancete.session import stored
 
 
 def load_registry(raw_registry: DataFrame, wh: Warehouse) -> DataFrame:
@@ -26,10 +25,10 @@ def load_registry(raw_registry: DataFrame, wh: Warehouse) -> DataFrame:
     table = registry_ops.registry_table(raw_registry)
     if table.isEmpty():
         raise EmptyRegistryError("the registry has no storable row; nothing was written")
-    stored = wh.overwrite(table, "registry")
+    wh.overwrite(table, "registry")
     wh.overwrite(registry_ops.registry_rejects(raw_registry), "registry_rejects")
     wh.overwrite(registry_ops.find_key_violations(raw_registry), "key_violations")
-    return stored
+    return wh.read("registry")
 
 
 def stored_registry(wh: Warehouse) -> DataFrame:
@@ -52,20 +51,16 @@ def load_ledger(statements: DataFrame, wh: Warehouse, buckets: int | None = None
     """Clean, check and store the typed ledger (partitioned by ``DATA``),
     the quarantine of rejected rows and the per-file quality report.
 
-    The classified rows feed three writes, so they are persisted for the
-    duration of the job; lost blocks are recomputed from the scan.
+    The classified rows feed all three, so they are written to shared storage
+    once: a lost executor costs its own tasks, not the cleaning of every row.
     """
     registry = stored_registry(wh)
     side = ledger_ops.registered_ids(registry)
-    classified = ledger_ops.classify_statements(statements, side, date_buckets(wh, buckets))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stored = wh.overwrite(ledger_ops.stored_rows(classified), "ledger", partition_by=["DATA"])
-        wh.overwrite(ledger_ops.rejected_rows(classified), "rejected_rows")
-        wh.overwrite(ledger_ops.ledger_quality_report(classified), "ledger_quality")
-    finally:
-        classified.unpersist()
-    return stored
+    classified = stored(ledger_ops.classify_statements(statements, side, date_buckets(wh, buckets)), "classified")
+    wh.overwrite(ledger_ops.stored_rows(classified), "ledger", partition_by=["DATA"])
+    wh.overwrite(ledger_ops.rejected_rows(classified), "rejected_rows")
+    wh.overwrite(ledger_ops.ledger_quality_report(classified), "ledger_quality")
+    return wh.read("ledger")
 
 
 def load_ledger_from_archives(archives: DataFrame, wh: Warehouse, buckets: int | None = None) -> DataFrame:
@@ -73,10 +68,11 @@ def load_ledger_from_archives(archives: DataFrame, wh: Warehouse, buckets: int |
     records exactly as ``load_ledger`` does from landed statement rows.
     Unreadable archives and members without the needed header are skipped
     and reported in the stored table ``archive_status``."""
-    from balancete.sources.archives import archive_statements, isolate_bad_files
+    from balancete.sources.archives import archive_statements, member_status, unpack_archives
 
-    wh.overwrite(isolate_bad_files(archives), "archive_status")
-    return load_ledger(archive_statements(archives), wh, buckets)
+    unpacked = unpack_archives(archives)
+    wh.overwrite(member_status(unpacked), "archive_status")
+    return load_ledger(archive_statements(unpacked), wh, buckets)
 
 
 def archive_ledger_status(wh: Warehouse) -> DataFrame:
@@ -99,7 +95,6 @@ def load_csv_folder(
     table ``file_status`` and skipped. Fails when the registry file is missing
     or gives no stored row."""
     from balancete.sources import csv_files
-    from balancete.sources.archives import LOADABLE_HEADER
 
     found = spark.read.options(recursiveFileLookup=True, pathGlobFilter=registry_file)
     if found.format("binaryFile").load(folder).select("path").isEmpty():
@@ -115,10 +110,10 @@ def load_csv_folder(
         wh,
     )
     headers = csv_files.file_headers(csv_files.read_lines(spark, folder, folder))
-    missing = csv_files.missing_fields(LOADABLE_HEADER)
+    missing = csv_files.missing_fields(csv_files.LOADABLE_HEADER)
     status = headers.where(base_name("FILE_PATH") != registry_file).select("FILE_PATH", missing.alias("MISSING"))
     wh.overwrite(status, "file_status")
-    rows = csv_files.scan_csv(spark, folder, folder, needed=LOADABLE_HEADER, leave_out=registry_file)
+    rows = csv_files.scan_csv(spark, folder, folder, needed=csv_files.LOADABLE_HEADER, leave_out=registry_file)
     return load_ledger(rows.select(*[F.col(c).alias(c.lower()) for c in rows.columns]), wh)
 
 

@@ -1,11 +1,13 @@
 """Quarterly ZIP archives unpacked into statement records on the executors.
 
 ZIP is not a Spark compression codec, so each archive row (``path``,
-``content``) is opened by a ``mapInPandas`` task with Python's ``zipfile``.
-A member is read as a stream, once to check it and once to emit its records in
-batches of bounded size, so a large member is never held whole. Parallelism is one task per archive: archives are
-spread by a hash of their path before unpacking, and adaptive execution
-merges partitions that are small.
+``content``) is opened by a ``mapInArrow`` task with Python's ``zipfile``. A
+member is read once, as a stream of blocks, and its lines leave Python whole:
+Spark splits them into fields. What becomes of a member, and its encoding, is
+known at its end only, so the lines are written to shared storage beside one
+status row per member, and are joined with it when they are read back. Parallelism
+is one task per archive: archives are spread by a hash of their path before
+unpacking, and adaptive execution merges partitions that are small.
 
 Reading rules for a member: a name ending in ``.csv`` (folders and other
 files are skipped); bytes decoded as UTF-8 with an optional byte-order mark
@@ -18,176 +20,187 @@ bound by header name, so column order does not matter.
 from __future__ import annotations
 
 import codecs
-import io
 import lzma
-import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.session import stored
+from balancete.sources.csv_files import (
+    LOADABLE_HEADER,
+    STATEMENT_HEADER,
+    bound_field,
+    header_names,
+    missing_fields,
+    split_cells,
+)
+
 # The unpacking functions run in Python workers. Shipping this module by
 # value lets them run where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATEMENT_HEADER = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]
-# Fields a member must have for the ledger load.
-LOADABLE_HEADER = ["REG_ANS", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL", "DATA"]
+BLOCK_BYTES = 1 << 20
 
-RECORD_SCHEMA = (
-    "ARCHIVE string, MEMBER string, RECORD bigint, DATA string, REG_ANS string, "
-    "CD_CONTA_CONTABIL string, DESCRICAO string, VL_SALDO_INICIAL string, VL_SALDO_FINAL string"
+# What reading a damaged, encrypted or unsupported archive or member raises.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
+
+# A line has its number; a status row has none, and the header as its line.
+UNPACKED = pa.schema(
+    [
+        ("ARCHIVE", pa.string()),
+        ("PLACE", pa.int32()),
+        ("MEMBER", pa.string()),
+        ("RECORD", pa.int64()),
+        ("LINE", pa.binary()),
+        ("ROWS", pa.int64()),
+        ("IS_UTF8", pa.bool_()),
+        ("ERROR", pa.string()),
+    ]
+)
+UNPACKED_SCHEMA = (
+    "ARCHIVE string, PLACE int, MEMBER string, RECORD bigint, LINE binary, ROWS bigint, IS_UTF8 boolean, ERROR string"
 )
-STATUS_SCHEMA = "ARCHIVE string, MEMBER string, STATUS string, ROWS bigint, REASON string"
 
-BATCH_ROWS = 10_000
-# One field and the separator before it: wrapped in quotes (doubled quotes
-# inside) or plain text.
-CELL = re.compile(r';("[^"]*(?:""[^"]*)*"(?=;|$)|[^;]*)')
 
+def _windows_characters() -> tuple[str, str]:
+    """The characters that Windows-1252 has in place of the control characters
+    of Latin-1, and those control characters."""
+    codes = [c for c in range(0x80, 0xA0) if bytes([c]).decode("cp1252", "replace") != "�"]
+    return bytes(codes).decode("cp1252"), bytes(codes).decode("latin-1")
 
-# What reading a damaged, encrypted or unsupported archive or member raises.
-READ_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
 
+WINDOWS_CHARACTERS, LATIN_CONTROLS = _windows_characters()
 
-def split_fields(line: str) -> list[str]:
-    """The fields of one line. A quote counts only where it wraps a whole
-    field; any other quote is text, so it never reaches the next line."""
-    if '"' not in line:
-        return line.split(";")
-    fields = CELL.findall(";" + line)
-    return [f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' else f for f in fields]
 
+def line_blocks(stream) -> Iterator[tuple[bytes, list[bytes]]]:
+    """Successive blocks of a member and the lines that end in each."""
+    rest = b""
+    while block := stream.read(BLOCK_BYTES):
+        *lines, rest = (rest + block).split(b"\n")
+        yield block, lines
+    if rest:
+        yield b"", [rest]
 
-def member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo, encoding: str) -> Iterator[str]:
-    """The lines of a member, read as a stream."""
-    with archive.open(info) as stream:
-        for number, raw in enumerate(stream):
-            line = raw.removesuffix(b"\n").removesuffix(b"\r")
-            if number == 0:
-                line = line.removeprefix(codecs.BOM_UTF8)
-            yield line.decode(encoding, errors="replace" if encoding == "cp1252" else "strict")
 
+def _unpacker(with_lines: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows(path: str, place: int | None, member: str | None, count: int, **columns: list) -> pa.RecordBatch:
+        whole = {"ARCHIVE": [path] * count, "PLACE": [place] * count, "MEMBER": [member] * count, **columns}
+        arrays = [pa.array(whole.get(f.name, [None] * count), f.type) for f in UNPACKED]
+        return pa.RecordBatch.from_arrays(arrays, schema=UNPACKED)
 
-def inspect_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, list[str], int]:
-    """(encoding, header, number of records) of a member, which is read to
-    its end once; raises one of ``READ_ERRORS`` when that fails."""
-    for encoding in ("utf-8", "cp1252"):
+    def unpack_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, path: str, place: int) -> Iterator[pa.RecordBatch]:
+        member = info.filename.rsplit("/", 1)[-1]
+        header, number, is_utf8, error = b"", 0, True, None
+        decoder = codecs.getincrementaldecoder("utf-8")()
         try:
-            lines = member_lines(archive, info, encoding)
-            header = [name.strip() for name in split_fields(next(lines, ""))]
-            return encoding, header, sum(1 for _ in lines)
-        except UnicodeDecodeError:
-            continue
-    raise ValueError("no encoding fits")
+            with archive.open(info) as stream:
+                for block, lines in line_blocks(stream):
+                    if is_utf8:
+                        try:
+                            decoder.decode(block, final=not block)
+                        except UnicodeDecodeError:
+                            is_utf8 = False
+                    if lines and number == 0:
+                        header, lines, number = lines[0].removeprefix(codecs.BOM_UTF8), lines[1:], 1
+                    if lines and with_lines:
+                        yield rows(path, place, member, len(lines), RECORD=range(number, number + len(lines)), LINE=lines)
+                    number += len(lines)
+        except READ_ERRORS as err:
+            error = f"member cannot be read: {err}"
+        yield rows(
+            path, place, member, 1, LINE=[header], ROWS=[max(number - 1, 0)], IS_UTF8=[is_utf8], ERROR=[error]
+        )
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                try:
+                    archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
+                except READ_ERRORS:
+                    yield rows(path, None, None, 1, ERROR=["archive cannot be opened as ZIP"])
+                    continue
+                for place, info in enumerate(archive.infolist()):
+                    if not info.is_dir() and info.filename.endswith(".csv"):
+                        yield from unpack_member(archive, info, path, place)
 
+    return unpack
 
-def csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [m for m in archive.infolist() if not m.is_dir() and m.filename.endswith(".csv")]
 
+def _unpacked(archives: DataFrame, with_lines: bool) -> DataFrame:
+    spread = archives.select("path", "content").repartition("path")
+    return spread.mapInArrow(_unpacker(with_lines), UNPACKED_SCHEMA)
 
-def member_base_name(name: str) -> str:
-    return name.rsplit("/", 1)[-1]
 
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """Unpack every CSV member once, to shared storage: its lines and a status
+    row. ``member_status`` and ``member_records`` read the result."""
+    return stored(_unpacked(archives, with_lines=True), "unpacked")
 
-def _open(content: bytes) -> zipfile.ZipFile | None:
-    try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except READ_ERRORS:
-        return None
 
+def _cells(line: Column, is_utf8: Column) -> Column:
+    latin = F.translate(F.decode(line, "ISO-8859-1"), LATIN_CONTROLS, WINDOWS_CHARACTERS)
+    text = F.when(is_utf8, line.cast("string")).otherwise(latin)
+    return split_cells(F.regexp_replace(text, "\r$", ""))
 
-def _expander(needed: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Unpack the members whose header names all of ``needed``."""
-    columns = ["ARCHIVE", "MEMBER", "RECORD", *STATEMENT_HEADER]
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
-                archive = _open(content)
-                for info in csv_members(archive) if archive else ():
-                    try:
-                        encoding, header, _ = inspect_member(archive, info)
-                    except READ_ERRORS:
-                        continue
-                    if not set(needed) <= set(header):
-                        continue
-                    places = [header.index(name) if name in header else None for name in STATEMENT_HEADER]
-                    member, rows = member_base_name(info.filename), []
-                    for number, line in enumerate(member_lines(archive, info, encoding)):
-                        if number == 0:
-                            continue
-                        fields = split_fields(line)
-                        values = [fields[i] or None if i is not None and i < len(fields) else None for i in places]
-                        rows.append([path, member, number, *values])
-                        if len(rows) >= BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=columns)
-                            rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=columns)
-
-    return expand
-
-
-def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["ARCHIVE", "MEMBER", "STATUS", "ROWS", "REASON"]
-    for batch in batches:
-        out: list[list] = []
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            archive = _open(content)
-            if archive is None:
-                out.append([path, None, "unreadable", None, "archive cannot be opened as ZIP"])
-                continue
-            for info in csv_members(archive):
-                member = member_base_name(info.filename)
-                try:
-                    _, header, records = inspect_member(archive, info)
-                except READ_ERRORS as err:
-                    out.append([path, member, "unreadable", None, f"member cannot be read: {err}"])
-                    continue
-                missing = [c for c in LOADABLE_HEADER if c not in header]
-                if missing:
-                    out.append([path, member, "missing_columns", None, "missing " + ", ".join(missing)])
-                else:
-                    out.append([path, member, "ok", records, None])
-        yield pd.DataFrame(out, columns=columns).astype({"ROWS": "Int64"})
+def _members(unpacked: DataFrame) -> DataFrame:
+    names = header_names(_cells(F.col("LINE"), F.col("IS_UTF8")))
+    return unpacked.where("RECORD IS NULL").withColumn("header", names).drop("RECORD", "LINE")
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    return archives.select("path", "content").repartition("path")
+def member_status(unpacked: DataFrame) -> DataFrame:
+    """Per archive and CSV member, whether it can be loaded: ``ok`` with
+    its record count, ``missing_columns`` or ``unreadable`` with a reason.
+    An archive that cannot be opened gives one row with a null member."""
+    missing = missing_fields(LOADABLE_HEADER)
+    status = F.when(F.col("ERROR").isNotNull(), "unreadable").when(F.size(missing) > 0, "missing_columns").otherwise("ok")
+    return _members(unpacked).select(
+        "ARCHIVE",
+        "MEMBER",
+        status.alias("STATUS"),
+        F.when(status == "ok", F.col("ROWS")).alias("ROWS"),
+        F.when(F.col("ERROR").isNotNull(), F.col("ERROR"))
+        .when(F.size(missing) > 0, F.concat(F.lit("missing "), F.concat_ws(", ", missing)))
+        .alias("REASON"),
+    )
 
 
-def expand_zip(archives: DataFrame, needed: list[str] | None = None) -> DataFrame:
+def member_records(unpacked: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """One row per data record of every readable CSV member whose header
-    names all ``needed`` fields (default all six statement fields): archive path, member base name, 1-based
-    record number and the six fields as text (empty fields as null).
-    Archives that cannot be opened give no rows."""
-    return _spread(archives).mapInPandas(_expander(needed or STATEMENT_HEADER), RECORD_SCHEMA)
+    names all ``needed`` fields (default all six statement fields): archive path,
+    member base name, 1-based record number and the six fields as text (empty
+    fields as null)."""
+    usable = _members(unpacked).where(F.col("ERROR").isNull() & (F.size(missing_fields(needed or STATEMENT_HEADER)) == 0))
+    lines = unpacked.where("RECORD IS NOT NULL").select("ARCHIVE", "PLACE", "MEMBER", "RECORD", "LINE")
+    read = lines.join(usable.select("ARCHIVE", "PLACE", "IS_UTF8", "header"), ["ARCHIVE", "PLACE"])
+    cells = read.withColumn("cells", _cells(F.col("LINE"), F.col("IS_UTF8")))
+    return cells.select("ARCHIVE", "MEMBER", "RECORD", *map(bound_field, STATEMENT_HEADER))
+
+
+def expand_zip(archives: DataFrame, needed: list[str] | None = None) -> DataFrame:
+    """The records of every readable CSV member, unpacked now; archives that
+    cannot be opened give none. See ``member_records``."""
+    return member_records(unpack_archives(archives), needed)
 
 
 def isolate_bad_files(archives: DataFrame) -> DataFrame:
-    """Per archive and CSV member, whether it can be loaded: ``ok`` with
-    its record count, ``missing_columns`` or ``unreadable`` with a reason.
-    An archive that cannot be opened gives one row with a null member."""
-    return _spread(archives).mapInPandas(_status_batches, STATUS_SCHEMA)
+    """The load status of every archive and CSV member, without storing their
+    lines. See ``member_status``."""
+    return member_status(_unpacked(archives, with_lines=False))
 
 
-def archive_statements(archives: DataFrame) -> DataFrame:
-    """Archive records in the layout of ``statement_rows``: ``file_path``
+def archive_statements(unpacked: DataFrame) -> DataFrame:
+    """Loadable records in the layout of ``statement_rows``: ``file_path``
     is ``<archive>!<member>`` and ``line_no`` the record number."""
-    records = expand_zip(archives, LOADABLE_HEADER)
+    records = member_records(unpacked, LOADABLE_HEADER)
     return records.select(
         F.concat_ws("!", "ARCHIVE", "MEMBER").alias("file_path"),
         F.col("RECORD").alias("line_no"),
-        F.col("DATA").alias("data"),
-        F.col("REG_ANS").alias("reg_ans"),
-        F.col("CD_CONTA_CONTABIL").alias("cd_conta_contabil"),
-        F.col("DESCRICAO").alias("descricao"),
-        F.col("VL_SALDO_INICIAL").alias("vl_saldo_inicial"),
-        F.col("VL_SALDO_FINAL").alias("vl_saldo_final"),
+        *[F.col(name).alias(name.lower()) for name in STATEMENT_HEADER],
     )

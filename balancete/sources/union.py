@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.sources.archives import STATEMENT_HEADER, expand_zip
+from balancete.sources.archives import expand_zip
+from balancete.sources.csv_files import STATEMENT_HEADER
 
 
 def union_files(statements: DataFrame, archives: DataFrame) -> DataFrame:
