@@ -9,11 +9,13 @@ statements, so windows partitioned by operator or by quarter stay small.
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions import clean_operator_id, quarter_index, quarter_start
+from balancete.functions import clean_operator_id, months_back, quarter_index, quarter_start
+from balancete.functions.dates import as_date
 from balancete.operators.reports import DEFAULT_CATEGORY, category_value, spend_by_category_quarter
 
 # Quarter numbered 0 in trend fits.
@@ -304,3 +306,61 @@ FROM statement_rows
 GROUP BY reg_ans
 HAVING count(*) > 0.01 * (SELECT count(*) FROM statement_rows)
 """
+
+
+def operator_silence(
+    ledger: DataFrame, registry: DataFrame, as_of: dt.date | str | None = None, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
+    """Registered operators with ledger rows in the year before ``as_of`` but
+    none in its last three months: their last date and their total in one category
+    over that year (null without rows of it)."""
+    day = as_date(as_of)
+    year = ledger.where((F.col("DATA") >= months_back(day, 12)) & (F.col("DATA") < F.lit(day)))
+    spent = F.when(F.col("DESCRICAO") == category_value(category), F.col("VL_SALDO_FINAL"))
+    activity = year.groupBy(F.col("REG_ANS").alias("REGISTRO_ANS")).agg(
+        F.max("DATA").alias("LAST_DATA"), F.sum(spent).alias("CATEGORY_TOTAL")
+    )
+    silent = activity.where(F.col("LAST_DATA") < months_back(day, 3))
+    return registry.join(silent, "REGISTRO_ANS").select("REGISTRO_ANS", "RAZAO_SOCIAL", "LAST_DATA", "CATEGORY_TOTAL")
+
+
+def best_split(cents: list[int]) -> tuple[int, float, float, float | None]:
+    """Cut a series into two parts of two values or more so that the squared
+    deviations from the means of the parts are least; the earliest such cut. Returns
+    its place, the two means and the share of the deviations that it explains.
+    Whole numbers throughout, so equal errors compare as equal."""
+    n, total = len(cents), sum(cents)
+    squares = n * sum(c * c for c in cents) - total * total
+    place, before, best = 2, sum(cents[:2]), None
+    running = before
+    for cut in range(2, n - 1):
+        # n times the deviation between the parts: the larger, the less is left.
+        between = Fraction((n * running - cut * total) ** 2, cut * (n - cut))
+        if best is None or between > best:
+            place, before, best = cut, running, between
+        running += cents[cut]
+    explained = float(best / squares) if squares else None
+    return place, before / place / 100, (total - before) / (n - place) / 100, explained
+
+
+def spend_level_shifts(quarters: DataFrame) -> DataFrame:
+    """Per operator with four quarters or more, the quarter in which its total
+    moved to a new level, the levels before and after, and the share of the
+    variation that the step explains. An operator has one value per quarter, so its
+    series is short."""
+
+    @F.udf("place int, before double, after double, explained double")
+    def split(points):
+        return best_split([int(p.TOTAL.scaleb(2)) for p in points])
+
+    points = F.sort_array(F.collect_list(F.struct("QUARTER", "TOTAL"))).alias("points")
+    series = quarters.where("CANONICAL_NAME IS NOT NULL").groupBy("CANONICAL_NAME").agg(points)
+    cut = series.where(F.size("points") >= 4).withColumn("cut", split("points"))
+    return cut.select(
+        "CANONICAL_NAME",
+        F.size("points").cast("long").alias("QUARTERS"),
+        F.get("points", F.col("cut.place")).QUARTER.alias("SHIFT_QUARTER"),
+        F.col("cut.before").alias("LEVEL_BEFORE"),
+        F.col("cut.after").alias("LEVEL_AFTER"),
+        F.col("cut.explained").alias("EXPLAINED"),
+    )

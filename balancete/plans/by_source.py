@@ -17,11 +17,12 @@ from balancete import functions as fn
 from balancete.functions import period_quarter, period_year
 from balancete.functions import base_name as fn_base_name
 from balancete.functions.dates import as_date
-from balancete.operators import analytics, reports
+from balancete.operators import analytics, deliveries, repairs, reports
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import registry as registry_ops
-from balancete.plans import loads, published
+from balancete.plans import appends, loads, published
 from balancete.plans.warehouse import Warehouse, declare_tables, describe_tables, source_root
+from balancete.session import stored
 from balancete.sources import archives, listings, tables, union
 
 # Report date of the bundled spending reports.
@@ -43,6 +44,19 @@ def ensure_loaded(spark: SparkSession, source_dir: str) -> Warehouse:
     )
 
 
+def ensure_history(spark: SparkSession, source_dir: str) -> Warehouse:
+    """As ``ensure_loaded``, with the ledger of the long run of statements."""
+    source_print = published.fingerprint(spark, source_dir, "operator_registry", "statement_history")
+    found = published.newest(spark, source_dir, "history", source_print)
+    if found:
+        return found
+    wh = published.new_load(spark, source_dir)
+    loads.load_registry(tables.operator_registry(spark, source_dir), wh)
+    loads.load_ledger(tables.statement_history(spark, source_dir), wh)
+    published.publish(wh, source_dir, "history", source_print)
+    return wh
+
+
 def ensure_registry(spark: SparkSession, source_dir: str) -> Warehouse:
     """The stored registry of ``source_dir``; never touches the statements."""
     source_print = published.fingerprint(spark, source_dir, "operator_registry")
@@ -258,6 +272,18 @@ def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_ops.restatement_impact(tables.statement_rows(spark, source_dir), _registry_side(wh))
 
 
+def operator_silence(spark: SparkSession, source_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Operators that reported within a year, but not in its last quarter."""
+    wh = ensure_history(spark, source_dir)
+    return analytics.operator_silence(wh.read("ledger"), wh.read("registry"), as_of)
+
+
+def spend_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarter in which each operator's hospital claims changed level."""
+    wh = ensure_history(spark, source_dir)
+    return analytics.spend_level_shifts(analytics.category_quarters(wh.read("ledger"), names_side(wh)))
+
+
 # --- registry checks ---------------------------------------------------------
 
 
@@ -329,6 +355,27 @@ def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_ops.late_rows(tables.statement_rows(spark, source_dir))
 
 
+def account_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Descriptions that different files book under different account codes."""
+    return deliveries.account_code_conflicts(tables.statement_history(spark, source_dir))
+
+
+def files_alike(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered files that mostly repeat another file."""
+    return deliveries.files_alike(tables.statement_history(spark, source_dir))
+
+
+def mojibake_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Descriptions garbled by a wrong decoding, and their category."""
+    return repairs.mojibake_descriptions(tables.statement_rows(spark, source_dir))
+
+
+def operator_id_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered ids one typing error away from an id that matches none."""
+    side = _registry_side(ensure_registry(spark, source_dir))
+    return repairs.operator_id_repairs(tables.statement_rows(spark, source_dir), side)
+
+
 def category_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised descriptions with row counts, spellings and account codes."""
     return ledger_ops.category_catalog(tables.statement_rows(spark, source_dir))
@@ -380,7 +427,25 @@ def load_ledger_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
     registry = ensure_registry(spark, source_dir)
     wh = Warehouse(spark, f"{source_root(spark, source_dir)}/incremental", parent=registry)
-    return incremental.load_ledger_incremental(tables.statement_rows(spark, source_dir), wh)
+    return incremental.load_ledger_incremental(spark, tables.table_path(source_dir, "statement_rows"), wh)
+
+
+def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger to which every statement file is appended, and then once more,
+    as after a failure that left its caller in doubt."""
+    wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
+    raw = tables.statement_rows(spark, source_dir)
+    rows = stored(ledger_ops.accepted_rows(raw, _registry_side(wh), F.col("file_path")), "accepted")
+    appends.append_table(wh, "ledger_appended", rows, "file_path")
+    return appends.append_table(wh, "ledger_appended", rows, "file_path")
+
+
+def merge_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger in which a restated balance replaces the one filed earlier."""
+    wh = published.new_load(spark, source_dir, parent=ensure_registry(spark, source_dir))
+    filed = fn.period_start(fn_base_name("file_path")).alias("FILED")
+    filings = ledger_ops.accepted_rows(tables.statement_rows(spark, source_dir), _registry_side(wh), filed)
+    return appends.merge_restatements(wh, "ledger_merged", filings)
 
 
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,113 +1,34 @@
 """Incremental ledger load: each landed file is loaded exactly once.
 
-A batch writes its new ledger rows and the list of its files into folders of
-its own, and then commits by creating the marker ``commits/<number>-...``.
-Readers see committed batches only, and the files of committed batches are
-the loaded files. A run that stops at any point before the marker leaves
-nothing that a later run reads, so its files are simply loaded again.
-
-A batch number can be claimed once: its claim file is created only if absent.
-Of two runs that load at the same time, the second finds the number claimed
-or a new commit, and stops with ``ConcurrentLoadError`` before it has
-committed anything. A claim without a commit only skips a number.
-
-Whole-row dedup spans the stored table: a batch keeps only rows not already
-stored, compared within the dates the batch touches. After all files are
-loaded, in any batching, the table equals the full ``load_ledger`` output.
+The load is a streaming query that takes all files landed since its last run and
+ends. Spark's checkpoint records the loaded files. A run that stops at any point is
+completed by the next one under the same batch number, in which its output is
+replaced, so nothing is lost or stored twice.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from balancete.operators import ledger as ledger_ops
-from balancete.plans.loads import date_buckets, stored_registry
-from balancete.plans.warehouse import Warehouse, create_marker, list_names
+from balancete.plans.loads import stored_registry
+from balancete.plans.warehouse import Warehouse
+from balancete.streaming import ledger_stream
 
 TABLE = "ledger_incremental"
 
 
-class ConcurrentLoadError(RuntimeError):
-    """Another run committed a batch while this one was loading."""
-
-
-def committed_batches(wh: Warehouse) -> list[str]:
-    """Folder names of the committed batches, oldest first."""
-    names = list_names(wh.spark, wh.path(f"{TABLE}/commits"))
-    return [n.split("-", 1)[1] for n in sorted(names) if "-" in n]
-
-
-def loaded_files(wh: Warehouse) -> DataFrame:
-    """``file_path`` of every file in a committed batch."""
-    paths = [wh.path(f"{TABLE}/batches/{b}/files") for b in committed_batches(wh)]
-    if not paths:
-        return wh.spark.createDataFrame([], "file_path string")
-    return wh.spark.read.schema("file_path string").parquet(*paths)
-
-
-def committed_ledger(wh: Warehouse) -> DataFrame:
-    """The incrementally loaded ledger: rows of committed batches only."""
-    spark = wh.spark
-    batches = committed_batches(wh)
-    if not batches:
-        return spark.createDataFrame([], ledger_ops.LEDGER_SCHEMA)
-    parts = [
-        spark.read.schema(ledger_ops.LEDGER_SCHEMA)
-        .parquet(wh.path(f"{TABLE}/batches/{b}/rows"))
-        .select(*ledger_ops.LEDGER_COLUMNS)
-        for b in batches
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _not_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``new`` that ``stored`` lacks; only the dates of ``new`` are
-    read from the stored table."""
-    dates = new.select(F.col("DATA").alias("_date")).distinct()
-    near = stored.join(dates, F.col("DATA").eqNullSafe(F.col("_date")), "left_semi")
-    same = [new[c].eqNullSafe(near[c]) for c in ledger_ops.LEDGER_COLUMNS]
-    return new.join(near, reduce(lambda a, b: a & b, same), "left_anti")
-
-
-def load_batch(statements: DataFrame, files: DataFrame, wh: Warehouse, buckets: int | None = None) -> None:
-    """Load the rows of ``files`` (one column ``file_path``) and commit."""
-    planned = committed_batches(wh)
-    number = len(list_names(wh.spark, wh.path(f"{TABLE}/claims")))
-    batch = uuid.uuid4().hex
-    folder = wh.path(f"{TABLE}/batches/{batch}")
-    files.write.parquet(f"{folder}/files")
-    files = wh.spark.read.schema("file_path string").parquet(f"{folder}/files")
-    side = ledger_ops.registered_ids(stored_registry(wh))
-    rows = statements.join(files, "file_path", "left_semi")
-    classified = ledger_ops.classify_statements(rows, side, date_buckets(wh, buckets))
-    new_rows = ledger_ops.stored_rows(classified).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = _not_stored(new_rows, committed_ledger(wh)) if planned else new_rows
-        fresh.write.partitionBy("DATA").parquet(f"{folder}/rows")
-    finally:
-        new_rows.unpersist()
-    if committed_batches(wh) != planned or not create_marker(wh.spark, wh.path(f"{TABLE}/claims/{number}")):
-        raise ConcurrentLoadError(f"batch {number} was committed by another run; run the load again")
-    create_marker(wh.spark, wh.path(f"{TABLE}/commits/{number:09d}-{batch}"))
-
-
-def load_ledger_incremental(
-    statements: DataFrame, wh: Warehouse, batch_files: int | None = None, max_batches: int | None = None
-) -> DataFrame:
-    """Load the statement files not yet loaded and return the committed
-    ledger. All pending files form one batch; ``batch_files`` cuts smaller
-    ones. ``max_batches`` stops early (the next run continues there)."""
-    stored_registry(wh)
-    done = 0
-    while max_batches is None or done < max_batches:
-        pending = statements.select("file_path").distinct().join(loaded_files(wh), "file_path", "left_anti")
-        if pending.isEmpty():
-            break
-        load_batch(statements, pending.orderBy("file_path").limit(batch_files) if batch_files else pending, wh)
-        done += 1
-    return committed_ledger(wh)
+def load_ledger_incremental(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Load the statement files under ``landing`` that no earlier run has
+    loaded into the ledger of ``wh`` and return it. After all files are loaded,
+    in any batches, it equals the ledger of a full load. Fails when the stored
+    registry is missing or empty."""
+    folder = wh.path(TABLE)
+    query = ledger_stream.start_ledger_stream(
+        ledger_stream.statement_stream(spark, landing, files_per_batch),
+        stored_registry(wh),
+        f"{folder}/rows",
+        f"{folder}/rejected",
+        f"{folder}/progress",
+    )
+    query.awaitTermination()
+    return ledger_stream.read_stream_ledger(spark, f"{folder}/rows")

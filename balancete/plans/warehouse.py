@@ -85,6 +85,8 @@ TABLE_SCHEMAS = {
     "key_violations": "REGISTRO_ANS int, KIND string, ROWS bigint",
     "ledger": LEDGER_SCHEMA,
     "ledger_literal": LEDGER_SCHEMA,
+    "ledger_appended": LEDGER_SCHEMA,
+    "ledger_merged": LEDGER_SCHEMA,
     "rejected_rows": "FILE_PATH string, LINE_NO bigint, REASON string, reg_ans string, "
     "vl_saldo_inicial string, vl_saldo_final string",
 }

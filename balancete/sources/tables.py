@@ -6,6 +6,7 @@ The landed tables keep every value as delivered text:
   (``file_path``, ``line_no``, ``data``, ``reg_ans``, ``cd_conta_contabil``,
   ``descricao``, ``vl_saldo_inicial``, ``vl_saldo_final``); a
   (file_path, line_no) landed twice appears as two identical rows.
+* ``statement_history``: the same for older and recent quarters.
 * ``operator_registry``: one row per line of the active-operator file.
 * ``statement_archives``: one row per delivered ZIP archive
   (``path``, ``modification_time``, ``length``, ``content``), the layout of
@@ -34,6 +35,10 @@ def statement_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "statement_rows")
 
 
+def statement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "statement_history")
+
+
 def operator_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "operator_registry")
 

@@ -7,7 +7,8 @@ lives in the query's checkpoint, so it survives restarts; at scale use the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). The
 ledger load also compares each batch with the rows stored by earlier ones:
 a passing row whose cleaned values are stored already goes to the quarantine
-as ``duplicate``.
+as ``duplicate``. The stored rows are partitioned by date, and only the dates of the batch
+are read.
 
 Sinks are written with ``foreachBatch`` into folders named by batch id and
 overwritten when a batch is replayed, so after any number of stops and
@@ -35,14 +36,13 @@ STATEMENT_SCHEMA = (
 )
 
 
-def statement_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Statement rows landed as Parquet files under ``landing_dir``."""
-    return (
-        spark.readStream.schema(STATEMENT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+def statement_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Statement rows landed as Parquet files under ``landing_dir``; without
+    ``max_files_per_trigger`` one batch takes all that are there."""
+    reader = spark.readStream.schema(STATEMENT_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def checked_stream(stream: DataFrame, registry: DataFrame, by_content: bool) -> DataFrame:
@@ -84,24 +84,32 @@ def start_ledger_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         """Store the first row of each content; later ones are duplicates.
         Only earlier batches count as stored, so a replay gives the same."""
-        earlier = [n for n in list_names(batch.sparkSession, ledger_dir) if int(n.split("=")[1]) < batch_id]
+        spark = batch.sparkSession
+        earlier = [n for n in list_names(spark, ledger_dir) if n.startswith("batch=") and int(n.split("=")[1]) < batch_id]
         same = Window.partitionBy("_passed", *ledger_ops.LEDGER_COLUMNS).orderBy("file_path", "line_no")
         ranked = batch.withColumn("_passed", F.col("REASON").isNull()).withColumn("_rank", F.row_number().over(same))
         repeated = F.col("_rank") > 1
         if earlier:
-            stored = read_ledger_batches(batch.sparkSession, ledger_dir, earlier).select(
+            # Named dates, as many as the calendar has at most, prune the partitions.
+            batch = batch.persist()
+            dates = [r.DATA for r in batch.where("REASON IS NULL").select("DATA").distinct().collect()]
+            near = F.col("DATA").isin([d for d in dates if d]) | (F.col("DATA").isNull() & F.lit(None in dates))
+            before = read_ledger_batches(spark, ledger_dir, earlier).where(near)
+            before = before.select(
                 *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS], F.lit(True).alias("_stored")
             )
             equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS]
-            ranked = ranked.join(stored, reduce(lambda a, b: a & b, equal), "left")
+            ranked = ranked.join(before, reduce(lambda a, b: a & b, equal), "left")
             repeated = repeated | F.col("_stored").isNotNull()
         reason = F.when(F.col("_passed") & repeated, "duplicate").otherwise(F.col("REASON"))
         judged = ranked.withColumn("REASON", reason).persist()
         try:
-            ledger_ops.stored_rows(judged).write.mode("overwrite").parquet(_batch_path(ledger_dir, batch_id))
+            accepted = ledger_ops.stored_rows(judged).write.mode("overwrite")
+            accepted.partitionBy("DATA").parquet(_batch_path(ledger_dir, batch_id))
             ledger_ops.rejected_rows(judged).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
         finally:
             judged.unpersist()
+            batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -109,14 +117,15 @@ def start_ledger_stream(
 
 
 def read_ledger_batches(spark: SparkSession, ledger_dir: str, batches: list[str]) -> DataFrame:
-    return spark.read.schema(ledger_ops.LEDGER_SCHEMA).parquet(*[f"{ledger_dir}/{name}" for name in batches])
+    reader = spark.read.schema(ledger_ops.LEDGER_SCHEMA).option("basePath", ledger_dir)
+    return reader.parquet(*[f"{ledger_dir}/{name}" for name in batches]).select(*ledger_ops.LEDGER_COLUMNS)
 
 
 def read_stream_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The ledger written by ``start_ledger_stream``."""
     if not path_exists(spark, ledger_dir):
         return spark.createDataFrame([], ledger_ops.LEDGER_SCHEMA)
-    return spark.read.parquet(ledger_dir).select(*ledger_ops.LEDGER_COLUMNS)
+    return spark.read.schema(ledger_ops.LEDGER_SCHEMA).parquet(ledger_dir).select(*ledger_ops.LEDGER_COLUMNS)
 
 
 def category_updates(checked: DataFrame, registry: DataFrame, category: str = reports.DEFAULT_CATEGORY) -> DataFrame:
