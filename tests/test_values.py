@@ -3,10 +3,13 @@ rows, against values computed row by row in plain Python."""
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
+import io
 import math
 import os
-from collections import defaultdict
+import zipfile
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -262,25 +265,59 @@ def test_summary_and_tables(spark, expected):
     counts = {"registry": len(expected.registry), "ledger": len(expected.ledger)}
     summary = by_source.load_summary(spark, expected.source).collect()
     assert {r.TABLE_NAME: r.ROW_COUNT for r in summary} == counts and all(len(r.SAMPLE) == 5 for r in summary)
+    unnamed = sum(name is None for name, _ in expected.registry.values())
     nulls = {"DESCRICAO": sum(r[1] is None for r in expected.ledger), "DATA": sum(r[4] is None for r in expected.ledger)}
+    nulls |= {"RAZAO_SOCIAL": unnamed, "CANONICAL_NAME": unnamed}
+    types = {"REGISTRO_ANS": "int", "REG_ANS": "int", "DATA": "date"}
+    types |= dict.fromkeys(["RAZAO_SOCIAL", "CANONICAL_NAME", "DESCRICAO"], "varchar(255)")
     for r in by_source.create_tables(spark, expected.source).collect():
-        assert r.ROWS == counts[r.TABLE_NAME]
-        assert r.NULLS == nulls.get(r.COLUMN_NAME, 0) or r.TABLE_NAME == "registry"
+        assert (r.ROWS, r.NULLS) == (counts[r.TABLE_NAME], nulls.get(r.COLUMN_NAME, 0))
+        assert r.TYPE == types.get(r.COLUMN_NAME, "decimal(30,2)")
     both = got(by_source.refresh_and_report, spark, expected)
     for label, months in (("quarter", 3), ("year", 12)):
         top = brute.top_report(expected.ledger, expected.registry, AS_OF, months)
         assert [r[1:] for r in both if r[0] == label] == top
 
 
+def is_loadable(content):
+    """Whether a CSV member can be read to its end and has the needed header."""
+    needed = {"DATA", "REG_ANS", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL"}
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [archive.read(name) for name in archive.namelist() if name.endswith(".csv")]
+    except zipfile.BadZipFile:
+        return False
+    headers = [m.removeprefix(codecs.BOM_UTF8).decode("cp1252", "replace").split("\n")[0].strip() for m in members]
+    return any(needed <= set(h.replace('"', "").split(";")) for h in headers)
+
+
 def test_coverage(spark, expected):
     rows = by_source.delivery_coverage(spark, expected.source, as_of="2025-06-01").collect()
     assert sorted((r.YEAR, r.QUARTER) for r in rows) == [(y, q) for y in (2023, 2024) for q in range(1, 5)]
-    paths = [r.path for r in tables.statement_archives(spark, expected.source).select("path").collect()]
+    archives = tables.statement_archives(spark, expected.source).select("path", "content").collect()
+    delivered = Counter(filed(a.path) for a in archives)
+    loadable = Counter(filed(a.path) for a in archives if is_loadable(a.content))
+    links = Counter(filed(r.FILE_NAME) for r in by_source.plan_downloads(spark, expected.source).collect() if r.KIND == "archive")
+    assert any(links.values()) and any(loadable.values())
     for r in rows:
         start = dt.date(r.YEAR, r.QUARTER * 3 - 2, 1)
-        assert r.DELIVERED == sum(filed(p) == start for p in paths) and r.LOADABLE <= r.DELIVERED
-        status = "loadable" if r.LOADABLE else "damaged" if r.DELIVERED else "to_fetch" if r.LINKS else "unlisted"
-        assert r.STATUS == status
+        counts = links[start], delivered[start], loadable[start]
+        status = "loadable" if counts[2] else "damaged" if counts[1] else "to_fetch" if counts[0] else "unlisted"
+        assert (r.LINKS, r.DELIVERED, r.LOADABLE, r.STATUS) == (*counts, status)
+
+
+def test_iso_dates(spark, expected):
+    texts = {r["data"] for r in expected.lines.values()}
+    days = {t: brute.parse_date(t) for t in texts}
+    want = {(t, d, d and f"{d.year:04}-{d.month:02}-{d.day:02}") for t, d in days.items()}
+    assert set(got(by_source.format_date_iso, spark, expected)) == want and len(want) > 3
+
+
+def test_union_keeps_every_field(spark, expected):
+    fields = ["data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final"]
+    union = by_source.union_files(spark, expected.source)
+    found = [tuple(r) for r in union.where("SOURCE = 'file'").select("ORIGIN", "RECORD", *map(str.upper, fields)).collect()]
+    assert set(found) == {(*key, *(r[f] for f in fields)) for key, r in expected.lines.items()}
 
 
 def test_report_parameters(spark, expected):
