@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -81,6 +82,27 @@ def test_pairs_among_many_texts_just_below_the_threshold(make_documents, monkeyp
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in texts}
 
 
+def test_recall_in_a_crowd_below_the_threshold(make_documents, monkeypatch):
+    """Texts that are all about 0.74 alike, among them pairs that are just above
+    0.8, in buckets far larger than a part."""
+    monkeypatch.setattr(near_dedup, "PART_MEMBERS", 32)
+    pick = random.Random(4)
+    words = prose(11, 400).split()
+    texts = []
+    for i in range(150):
+        places = pick.sample(range(5, 395, 6), 10)
+        for j, own in enumerate((places[:6], places[:2] + places[6:])):
+            text = list(words)
+            for k, place in enumerate(own):
+                text[place] = f"edit{i}of{k if k < 2 else (j, k)}".replace(" ", "")
+            texts.append((2 * i + j, " ".join(text)))
+    sets = [shingles(t) for _, t in texts]
+    alike = [(a, b) for a in range(300) for b in range(a) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(make_documents(texts)).collect()}
+    found = sum(got[a] == got[b] for a, b in alike)
+    assert len(alike) >= 150 and found >= 0.9 * len(alike)
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(5)
     elements = pick.integers(0, 1 << 62, 400).astype(np.uint64)
