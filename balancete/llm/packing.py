@@ -16,7 +16,8 @@ So only the very last sequence needs padding. Tails are ranked within their
 length across the cluster, and a rank tells a tail its sequence and offset,
 so no task ever holds all documents of one length.
 
-Null and empty texts are the separator alone. Rows that repeat a ``doc_id``
+Null and empty texts are the separator alone. Texts of any length are read whole,
+also those that hold long runs of white space. Rows that repeat a ``doc_id``
 are packed separately. Extra columns are ignored, and an empty table gives an
 empty result.
 """
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,6 +46,8 @@ SEPARATOR = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
+# The fast tokeniser's expression engine gives up on much longer runs.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 @lru_cache(maxsize=1)
@@ -57,16 +61,29 @@ def tokenizer(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def patient_tokenizer(folder: str):
+    """The same vocabulary from ``byte_bpe_50k.json``: slower, for any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    if LONG_SPACE.search(text):
+        return patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return tokenizer(folder).encode(text, allowed_special="all")
+
+
 def tokenised(docs: DataFrame, folder: str, window: int = WINDOW) -> DataFrame:
     """Per row: ``doc_tokens``, the checksums of its whole windows, and the
     ids of its tail as little-endian 32-bit numbers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(folder)
         for batch in batches:
             sizes, checksums, tails = [], [], []
             for text in batch.column("text"):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", folder)
                 data = np.array([*ids, SEPARATOR], "<u4").tobytes()
                 whole = len(data) // (4 * window) * 4 * window
                 sizes.append(len(data) // 4)

@@ -127,3 +127,18 @@ def test_pipeline_stages(spark, make_documents, labelled, scratch):
     assert len(set(kept["near_dedup"])) == len(kept["near_dedup"])
     assert not set(range(2000, 2005)) & set(kept["near_dedup"])
     assert corpus_pipeline.run(spark, source).count() > 0
+
+
+def test_long_runs_of_white_space_are_packed(make_documents):
+    """With the ids of the tokenisers library."""
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = [(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000), (3, "x \t" * 30_000), (4, "a" + " \n" * 9_000 + "b c")]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = packing.tokenised(make_documents(texts), folder).collect()
+    for (_, text), row in zip(texts, sorted(rows, key=lambda r: r.doc_id), strict=True):
+        data = np.array([*plain.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes()
+        whole = len(row.checksums) * 4 * packing.WINDOW
+        assert row.doc_tokens == len(data) // 4 and row.tail == data[whole:]
+        assert row.checksums == [zlib.crc32(data[i : i + 4 * packing.WINDOW]) for i in range(0, whole, 4 * packing.WINDOW)]
