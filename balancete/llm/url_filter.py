@@ -5,8 +5,8 @@ and the longest fitting rule decides. Pages without a rule are judged by their
 host: trust spreads along links from trusted hosts, because good sites rarely
 link to bad ones, and distrust spreads against the links from blocked hosts,
 because whoever links to a bad site answers for it. Both are personalised
-PageRanks over the same host graph. A host is blocked when its distrust is
-greater than ``LEAST_DISTRUST`` and greater than its trust.
+PageRanks over the same host graph, followed until they settle, however far a host
+lies from the seeds. A host is blocked when its distrust is greater than its trust.
 
 A host is a trusted (blocked) seed when rules allow (block) more than half of
 its pages. Links that stay on a host are no edges. A null address or one
@@ -26,10 +26,10 @@ from balancete.session import stored
 from balancete.sources.tables import read_table
 
 DAMPING = 0.85
-ROUNDS = 20
 # Rounds between two writes, which keep the lineage short.
 WRITE_EVERY = 5
-LEAST_DISTRUST = 1e-12
+# Ranks have settled when none grows by a larger share between two writes.
+SETTLED = 1e-4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?is)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
@@ -87,7 +87,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return pairs.groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def propagated(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagated(edges: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank of every host that a walk from the seeds meets.
 
     ``edges``: ``kind``, ``source``, ``target``, ``links``; ``seeds``:
@@ -106,14 +106,19 @@ def propagated(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Data
     ranks = starts
     if steps.isEmpty():
         return ranks
-    for turn in range(1, rounds + 1):
-        moved = ranks.join(steps, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
-        )
-        ranks = moved.unionByName(starts).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if turn % WRITE_EVERY == 0:
-            ranks = stored(ranks, "host-ranks")
-    return ranks
+    while True:
+        before = ranks
+        for _ in range(WRITE_EVERY):
+            moved = ranks.join(steps, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
+            )
+            ranks = moved.unionByName(starts).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks, "host-ranks")
+        # Ranks only grow, and a host that was just reached had none before.
+        old = before.withColumnRenamed("rank", "old")
+        growth = F.col("rank") - F.coalesce("old", F.lit(0.0))
+        if ranks.join(old, ["kind", "host"], "left").where(growth > settled * F.col("rank")).isEmpty():
+            return ranks
 
 
 def judged_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -136,7 +141,7 @@ def judged_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
         F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0.0)).alias("distrust"),
     )
     judged = ruled.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    bad = (F.col("distrust") > LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))
+    bad = F.col("distrust") > F.col("trust")
     verdict = F.coalesce("ruling", F.when(bad, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 

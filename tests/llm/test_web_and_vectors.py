@@ -85,11 +85,20 @@ def test_propagation_equals_power_iteration(spark):
     got = url_filter.propagated(
         spark.createDataFrame(edges, "kind string, source string, target string, links long"),
         spark.createDataFrame(seeds, "kind string, host string"),
+        settled=1e-13,
     )
     start = np.zeros(9)
     start[[0, 4]] = (1 - url_filter.DAMPING) / 2
     step = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-    rank = start
-    for _ in range(url_filter.ROUNDS):
-        rank = start + url_filter.DAMPING * rank @ step
+    rank = np.linalg.solve(np.eye(9) - url_filter.DAMPING * step.T, start)
     assert all(abs(r["rank"] - rank[int(r.host[1:])]) < 1e-12 for r in got.collect())
+
+
+def test_distrust_reaches_the_end_of_a_chain(spark):
+    """Each host links to the next one, and the last one is blocked."""
+    html = "<a href='http://h{}.org/'>x</a>"
+    rows = [(i, f"http://h{i}.org/", html.format(i + 1)) for i in range(40)] + [(40, "http://h40.org/", None)]
+    rows += [(50, "http://apart.org/", html.format(51))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = url_filter.judged_pages(pages, (url_filter.Rule("block", "h40.org", "/"),)).collect()
+    assert {r.page_id for r in judged if r.verdict == "block"} == set(range(41))
