@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from balancete.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
@@ -211,3 +212,15 @@ def test_odd_rows(make_documents, odd_texts):
     # Rows that repeat id and text are one document and stay whole.
     assert all(r.removed_chunks == 0 for r in cut if r.doc_id == 7)
     assert substring_dedup.remove_repeated_strings(docs).where("doc_id = 4").first().n_removed > 100_000
+
+
+@pytest.mark.parametrize("repeats", [False, True])
+def test_samples_tell_the_similarity(repeats):
+    """Exactly for short texts, and within their slack for long ones."""
+    texts = [prose(i % 3, 80 + 900 * (i % 4)) + " again and again and again and again" * (i % 5) for i in range(12)] + ["", "a"]
+    array = pa.array([t.encode() for t in texts])
+    samples = [np.frombuffer(s, np.uint64) for s in near_dedup.shingle_samples(array, repeats)]
+    for own, text in zip(samples, texts, strict=True):
+        found, exact = near_dedup.sampled_similarity(own, np.concatenate(samples), np.array([len(s) for s in samples]))
+        want = near_dedup.similarity(pa.array([text.encode()] * len(texts)), array, repeats)
+        assert np.allclose(found[exact], want[exact]) and np.abs(found - want).max() < near_dedup.SAMPLE_SLACK
