@@ -191,28 +191,31 @@ def compared_windows(bodies: DataFrame, length: int) -> DataFrame:
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the spans of each text: removed bytes, runs, digest of the rest."""
+    """Cut the spans of each text: removed bytes, runs, digest of the rest, the rest."""
     for batch in batches:
         results = []
         for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            data, rest, removed, runs, stop = memoryview(text.as_py()), hashlib.sha256(), 0, 0, 0
+            data, rest, removed, runs, stop = memoryview(text.as_py()), bytearray(), 0, 0, 0
             for begin, end in sorted((span["begin"], span["end"]) for span in spans.as_py()):
                 if begin > stop or not runs:
-                    rest.update(data[stop:begin])
+                    rest += data[stop:begin]
                     runs, stop = runs + 1, begin
                 removed += max(end - stop, 0)
                 stop = max(stop, end)
-            rest.update(data[stop:])
-            results.append((removed, runs, rest.hexdigest()))
-        removed, runs, digests = zip(*results, strict=True) if results else ((), (), ())
+            rest += data[stop:]
+            results.append((removed, runs, hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace")))
+        removed, runs, digests, left = zip(*results, strict=True) if results else ((), (), (), ())
         columns = [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string())]
-        names = ["id", "content", "n_removed", "n_spans", "kept_sha256"]
+        columns.append(pa.array(left, pa.string()))
+        names = ["id", "content", "n_removed", "n_spans", "kept_sha256", "left_text"]
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), *columns], names)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (runs of removed bytes) and ``kept_sha256`` of what is left."""
+    ``n_spans`` (runs of removed bytes), and what is left: ``kept_sha256`` of its
+    bytes, and ``text``, in which a character that lost some of its bytes is shown as
+    U+FFFD."""
     gram = min(GRAM, length)
     text = F.coalesce("text", F.lit("")).cast("binary")
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("content")]
@@ -278,15 +281,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: i
         ).alias("spans")
     )
     cut = met.join(spans, ["id", "content"]).mapInArrow(
-        _removed, "id long, content long, n_removed long, n_spans long, kept_sha256 string"
+        _removed, "id long, content long, n_removed long, n_spans long, kept_sha256 string, left_text string"
+    )
+    plain = docs.select(
+        "doc_id",
+        *key,
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.sha2(text, 256).alias("sha"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    plain = docs.select("doc_id", *key, F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
     return plain.join(cut, ["id", "content"], "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept_sha256", "sha").alias("kept_sha256"),
+        F.coalesce("left_text", "text").alias("text"),
     )
 
 

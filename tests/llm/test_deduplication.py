@@ -191,6 +191,8 @@ def test_repeated_strings_equal_brute_force(make_documents, group_rows):
     texts = [(i, prose(i, 30 + i) + shared[i * 3 : 700 + i * 11] + prose(60 + i, 40)) for i in range(14)]
     texts += [(50, "ab" * 400), (51, "é" * 300), (52, None), (53, ""), (54, shared), (54, shared)]
     got = rows(substring_dedup.remove_repeated_strings(make_documents(texts, clash=True), group_rows=group_rows))
+    assert all("\ufffd" in r[5] or hashlib.sha256(r[5].encode()).hexdigest() == r[4] for r in got)
+    got = [r[:5] for r in got]
     expected = removed_by_brute_force([(t or "").encode() for _, t in texts], 400)
     assert sorted(got) == sorted((i, *e) for (i, _), e in zip(texts, expected, strict=True))
 

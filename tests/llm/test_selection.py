@@ -142,3 +142,16 @@ def test_long_runs_of_white_space_are_packed(make_documents):
         whole = len(row.checksums) * 4 * packing.WINDOW
         assert row.doc_tokens == len(data) // 4 and row.tail == data[whole:]
         assert row.checksums == [zlib.crc32(data[i : i + 4 * packing.WINDOW]) for i in range(0, whole, 4 * packing.WINDOW)]
+
+
+def test_pipeline_keeps_columns_and_takes_empty_tables(spark, make_documents, scratch):
+    """Columns named like those that the jobs add come back unchanged."""
+    texts = [(i, f"own line {i} {prose(i, 30)}\n" + prose(99, 120)) for i in range(6)]
+    docs = make_documents(texts).selectExpr("*", "doc_id AS n_lines", "'x' AS removed_lines", "-doc_id AS removed_chunks", "'y' AS row")
+    cut = corpus_pipeline.drop_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.n_lines, r.removed_lines, r.removed_chunks, r.row) for r in cut] == [(i, "x", -i, "y") for i in range(6)]
+    assert all(r.n_chars == len(r.text) for r in cut) and len(cut[0].text) > 2 * len(cut[5].text)
+    source = f"{scratch}/empty-corpus"
+    docs.limit(0).write.parquet(f"{source}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{source}/labels.parquet")
+    assert corpus_pipeline.run(spark, source).count() == 0
