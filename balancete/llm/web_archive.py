@@ -3,7 +3,8 @@
 Pages become WARC records in two tables: the payload bytes, once per SHA-256
 digest, and the exact header text of every record with the digest of its
 payload. A join puts the original records together again, and they can be
-written as WARC files and read back.
+written as WARC files and read back. Files are limited by bytes, and are read as a
+stream, a few records at a time, so pages of any size fit.
 
 Of records with equal payloads of at least ``LEAST_SHARED`` bytes, the one
 with the largest ``page_id`` is a ``response`` and the others are ``revisit``
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -31,7 +33,11 @@ from balancete.session import checkpoint_dir, stored
 from balancete.sources.tables import read_table
 
 LEAST_SHARED = 1000
-FILE_RECORDS = 10_000
+# A file holds about so many bytes at most, before compression, or one record.
+FILE_BYTES = 1 << 30
+# Larger payloads are written apart, so that they do not make the other files small.
+LARGE_PAYLOAD = 1 << 17
+BATCH_BYTES = 1 << 24
 END = "\r\n\r\n"
 RECORD_NAME = "urn:page:"
 RECORD_SCHEMA = (
@@ -88,22 +94,33 @@ def write_warc(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Join the original records and write them as compressed WARC files. Two
     line ends close a record, so a record is a line of Spark's text writer
     with that separator."""
-    whole = headers.join(payloads, "digest").select(F.concat("header", "payload").alias("record"))
+    size = F.octet_length("payload")
+    largest = payloads.agg(F.max(size)).first()[0] or 0
+
+    def write(records: DataFrame, most: int) -> None:
+        writer = records.write.mode("append").option("maxRecordsPerFile", max(1, FILE_BYTES // most))
+        writer.option("lineSep", END).option("compression", "gzip").text(folder)
+
+    def joined(part: DataFrame) -> DataFrame:
+        return headers.join(part, "digest").select(F.concat("header", "payload").alias("record"))
+
     revisits = headers.where("digest IS NULL").select(F.col("header").alias("record"))
-    writer = whole.unionByName(revisits).write.option("maxRecordsPerFile", FILE_RECORDS)
-    writer.option("lineSep", END).option("compression", "gzip").text(folder)
+    write(joined(payloads.where(size <= LARGE_PAYLOAD)).unionByName(revisits), LARGE_PAYLOAD)
+    if largest > LARGE_PAYLOAD:
+        write(joined(payloads.where(size > LARGE_PAYLOAD)), largest)
 
 
-def parse_records(content: bytes) -> Iterator[tuple]:
+def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
     """The records of one WARC file as rows of ``RECORD_SCHEMA``; a payload
     that does not match its digest is an error."""
-    end, at = END.encode(), 0
-    while at < len(content):
-        stop = content.index(end, at)
-        fields = dict(line.split(": ", 1) for line in content[at:stop].decode().split("\r\n")[1:])
-        begin = stop + len(end)
-        at = begin + int(fields["Content-Length"])
-        payload = content[content.index(end, begin) + len(end) : at]
+    while stream.readline():
+        fields = {}
+        while line := stream.readline().decode().removesuffix("\r\n"):
+            field, value = line.split(": ", 1)
+            fields[field] = value
+        body = stream.read(int(fields["Content-Length"]))
+        payload = body[body.index(END.encode()) + len(END) :]
+        stream.read(len(END))
         name, digest = fields["WARC-Record-ID"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
         refers = fields.get("WARC-Refers-To")
         if refers is None and hashlib.sha1(payload).hexdigest() != digest:
@@ -116,7 +133,6 @@ def parse_records(content: bytes) -> Iterator[tuple]:
             digest,
             None if refers else payload,
         )
-        at += len(end)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,13 +140,23 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
 
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(parse_records(gzip.decompress(content.as_py())))
+                rows, held = [], 0
+                with gzip.open(pa.BufferReader(content.as_buffer())) as stream:
+                    for row in parse_records(stream):
+                        rows.append(row)
+                        held += len(row[-1] or b"")
+                        if held >= BATCH_BYTES:
+                            yield packed(rows)
+                            rows, held = [], 0
                 if rows:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                    yield packed(rows)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, RECORD_SCHEMA)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -57,6 +58,29 @@ def test_archive_round_trip(spark, scratch):
     assert web_archive.archive_tables(table.limit(0))[0].count() == 0
 
 
+def test_archive_files_are_limited_by_bytes(spark, scratch, monkeypatch):
+    """Large and small pages come back, in files and batches of bounded size."""
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 1 << 19)
+    monkeypatch.setattr(web_archive, "BATCH_BYTES", 1 << 12)
+    sizes = [100_000 * i if i % 10 == 9 else 700 * i for i in range(40)]
+    html = [f"{i}\r\n\r\né" + "x" * size for i, size in enumerate(sizes)]
+    source = f"{scratch}/archived"
+    pages = [(i, f"http://h.org/{i}", text) for i, text in enumerate([*html, html[39], None])]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{source}/pages.parquet")
+    headers, payloads = web_archive.archive_tables(spark.read.parquet(f"{source}/pages.parquet"))
+    web_archive.write_warc(headers, payloads, f"{scratch}/warc-sizes")
+    files = spark.read.format("binaryFile").load(f"{scratch}/warc-sizes").select("content").collect()
+    whole = [len(gzip.decompress(bytes(f.content))) for f in files]
+    assert len(whole) > 10 and max(whole) < max(len(h) for h in html) + 1000
+    got = web_archive.archived_pages(spark, source).collect()
+    want = []
+    for page_id, _, text in pages:
+        data = (text or "").encode()
+        again = page_id == 39
+        want.append((page_id, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", 40 if again else None))
+    assert sorted(tuple(r) for r in got) == want
+
+
 def test_rules_and_link_graph(spark):
     link = '<a class="x" href="{}">'.format
     rows = [
