@@ -196,19 +196,19 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
         for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
             data, rest, removed, runs, stop = memoryview(text.as_py()), bytearray(), 0, 0, 0
-            for begin, end in sorted((span["begin"], span["end"]) for span in spans.as_py()):
+            for begin, end in sorted((span["begin"], span["end"]) for span in spans.as_py() or ()):
                 if begin > stop or not runs:
                     rest += data[stop:begin]
                     runs, stop = runs + 1, begin
                 removed += max(end - stop, 0)
                 stop = max(stop, end)
             rest += data[stop:]
-            results.append((removed, runs, hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace")))
-        removed, runs, digests, left = zip(*results, strict=True) if results else ((), (), (), ())
-        columns = [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digests, pa.string())]
-        columns.append(pa.array(left, pa.string()))
-        names = ["id", "content", "n_removed", "n_spans", "kept_sha256", "left_text"]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), *columns], names)
+            results.append((len(data), removed, runs, hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace")))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+        columns = zip(*results, strict=True) if results else [()] * len(types)
+        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -280,23 +280,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, group_rows: i
             )
         ).alias("spans")
     )
-    cut = met.join(spans, ["id", "content"]).mapInArrow(
-        _removed, "id long, content long, n_removed long, n_spans long, kept_sha256 string, left_text string"
-    )
-    plain = docs.select(
-        "doc_id",
-        *key,
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        F.sha2(text, 256).alias("sha"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    return plain.join(cut, ["id", "content"], "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("kept_sha256", "sha").alias("kept_sha256"),
-        F.coalesce("left_text", "text").alias("text"),
+    # Whole texts move once here, to the few numbers that cut them.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key, text.alias("text"))
+    return rows.join(spans, ["id", "content"], "left").select("doc_id", "text", "spans").mapInArrow(
+        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
     )
 
 
