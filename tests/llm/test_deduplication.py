@@ -226,3 +226,14 @@ def test_samples_tell_the_similarity(repeats):
         found, exact = near_dedup.sampled_similarity(own, np.concatenate(samples), np.array([len(s) for s in samples]))
         want = near_dedup.similarity(pa.array([text.encode()] * len(texts)), array, repeats)
         assert np.allclose(found[exact], want[exact]) and np.abs(found - want).max() < near_dedup.SAMPLE_SLACK
+
+
+def test_chunks_of_a_passage_do_not_depend_on_what_precedes_it(make_documents):
+    passage = prose(78, 600)
+    texts = [(i, f"{prose(700 + i, 30 + 9 * i)}\n{passage}\n{prose(800 + i, 50)}") for i in range(3)]
+    chunks = line_dedup.line_chunks(make_documents(texts), ["doc_id"]).collect()
+    contents = [{(r.hash, r.length) for r in chunks if r.doc_id == i} for i, _ in texts]
+    shared = set.intersection(*contents)
+    assert all(length > 1 for _, length in shared)
+    # All but the borders of the passage; neighbouring chunks share a line.
+    assert sum(length - 1 for _, length in shared) > 0.8 * len(passage.split("\n"))
