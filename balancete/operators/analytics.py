@@ -284,20 +284,44 @@ def balance_rollforward(ledger: DataFrame) -> DataFrame:
     return rolled.withColumn("GAP", (F.col("OPENING") - F.col("PREV_CLOSING")).cast("decimal(38,2)"))
 
 
-def regional_spend(rows: DataFrame, raw_registry: DataFrame) -> DataFrame:
-    """Totals of one category's ledger rows per state, kind of operator and
-    quarter. An id listed several times takes the least state and kind."""
+def _placed_rows(rows: DataFrame, raw_registry: DataFrame) -> DataFrame:
+    """Dated ledger rows with the state and kind of their operator. An id
+    listed several times takes the least state and kind."""
     places = raw_registry.groupBy(clean_operator_id("registro_ans").alias("REG_ANS")).agg(
         F.min("uf").alias("UF"), F.min("modalidade").alias("MODALIDADE")
     )
+    dated = rows.where(F.col("DATA").isNotNull()).withColumn("QUARTER", quarter_start("DATA"))
+    return dated.join(places, "REG_ANS", "left")
+
+
+def regional_spend(rows: DataFrame, raw_registry: DataFrame) -> DataFrame:
+    """Totals of one category's ledger rows per state, kind of operator and
+    quarter."""
     return (
-        rows.where(F.col("DATA").isNotNull())
-        .join(places, "REG_ANS", "left")
-        .groupBy("UF", "MODALIDADE", quarter_start("DATA").alias("QUARTER"))
+        _placed_rows(rows, raw_registry)
+        .groupBy("UF", "MODALIDADE", "QUARTER")
         .agg(F.count_distinct("REG_ANS").alias("OPERATORS"), F.sum("VL_SALDO_FINAL").cast("decimal(38,2)").alias("TOTAL"))
     )
 
 
+def totals_by_level(rows: DataFrame, raw_registry: DataFrame) -> DataFrame:
+    """``regional_spend`` with every subtotal up to the grand total.
+
+    ``ALL_STATES``, ``ALL_KINDS`` and ``ALL_QUARTERS`` mark what a row sums
+    over, since a state or kind can also be null because it is unknown. Rows
+    are summed per operator and quarter before Spark multiplies them by level."""
+    levels = ["UF", "MODALIDADE", "QUARTER"]
+    sums = _placed_rows(rows, raw_registry).groupBy(*levels, "REG_ANS").agg(F.sum("VL_SALDO_FINAL").alias("SPENT"))
+    return sums.cube(*levels).agg(
+        *[
+            (F.grouping(level) == 1).alias(name)
+            for level, name in zip(levels, ("ALL_STATES", "ALL_KINDS", "ALL_QUARTERS"), strict=True)
+        ],
+        F.count_distinct("REG_ANS").alias("OPERATORS"),
+        F.sum("SPENT").cast("decimal(38,2)").alias("TOTAL"),
+    )
+
+
 # DuckDB SQL over ``statement_rows``: raw ids holding over 1% of all rows,
 # counted exactly (tests ``approx_heavy_operators``).
 HEAVY_OPERATORS_SQL = """

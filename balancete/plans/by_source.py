@@ -266,6 +266,12 @@ def regional_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.regional_spend(filter_category(spark, source_dir), tables.operator_registry(spark, source_dir))
 
 
+def totals_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital-claims totals per state, kind of operator and quarter, with
+    all subtotals."""
+    return analytics.totals_by_level(filter_category(spark, source_dir), tables.operator_registry(spark, source_dir))
+
+
 def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balances that later filings reported again, and how they changed."""
     wh = ensure_registry(spark, source_dir)

@@ -11,6 +11,7 @@ import os
 import zipfile
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -177,6 +178,14 @@ def test_rollforward_and_regions(spark, expected):
             totals[key] += final
     same(got(by_source.regional_spend, spark, expected), [(*k, len(ids[k]), totals[k]) for k in totals])
 
+    level_ids, level_totals = defaultdict(set), defaultdict(Decimal)
+    for key, total in totals.items():
+        for summed in product((False, True), repeat=3):
+            level = (*[None if gone else v for v, gone in zip(key, summed, strict=True)], *summed)
+            level_ids[level] |= ids[key]
+            level_totals[level] += total
+    same(got(by_source.totals_by_level, spark, expected), [(*k, len(level_ids[k]), level_totals[k]) for k in level_totals])
+
 
 def test_line_checks(spark, expected):
     late, orphans, catalog = [], defaultdict(lambda: [0, Decimal(0)]), {}
