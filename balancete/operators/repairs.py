@@ -1,5 +1,5 @@
 """Suggestions for landed values that were damaged on their way: descriptions
-read with a wrong encoding, and mistyped operator ids."""
+read with a wrong encoding, and mistyped operator ids and names."""
 
 from __future__ import annotations
 
@@ -64,3 +64,43 @@ def operator_id_repairs(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
     counts = pairs.groupBy(F.col("REG_ANS_RAW").alias("_raw")).agg(F.count(F.lit(1)).alias("CANDIDATES"))
     found = pairs.join(counts, F.col("REG_ANS_RAW") == F.col("_raw"))
     return found.select("REG_ANS_RAW", "REGISTRO_ANS", "DISTANCE", "CANDIDATES", "ROWS")
+
+
+def one_typing_error(a: Column, b: Column) -> Column:
+    """Whether ``b`` is ``a`` with one character added, left out or replaced, or
+    with two neighbours swapped."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1)))
+    swapped = F.exists(
+        places,
+        lambda i: F.concat(
+            F.substring(a, F.lit(1), i - 1),
+            F.substring(a, i + 1, F.lit(1)),
+            F.substring(a, i, F.lit(1)),
+            F.substring(a, i + 2, F.length(a)),
+        ) == b,
+    )
+    distance = F.levenshtein(a, b)
+    return (distance == 1) | ((distance == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
+def similar_operator_names(registry: DataFrame) -> DataFrame:
+    """Pairs of canonical names that may be one operator registered twice: their
+    letters and digits agree (``DISTANCE`` 0) or are one typing error apart (1).
+    Each pair comes once, the lesser name first, with the stored ids of both.
+
+    Names meet on their letters and digits with one of them left out, so a name is
+    compared only with names at most two errors away. Names without Latin letters or
+    digits are left out."""
+    names = registry.where("CANONICAL_NAME IS NOT NULL").groupBy(F.col("CANONICAL_NAME").alias("NAME"))
+    names = names.agg(F.sort_array(F.collect_list("REGISTRO_ANS")).alias("IDS"))
+    letters = F.regexp_replace(normalize_description("NAME"), "[^A-Z0-9]+", "")
+    keyed = names.select("NAME", letters.alias("letters")).where("letters != ''")
+    # Hashes are short, and names that share one by chance fail the comparison.
+    keyed = keyed.withColumn("key", F.explode(F.transform(one_shorter(F.col("letters")), lambda t: F.xxhash64(t))))
+    other = keyed.select(F.col("NAME").alias("OTHER_NAME"), F.col("letters").alias("others"), "key")
+    met = keyed.join(other, "key").where("NAME < OTHER_NAME").drop("key").distinct()
+    same = F.col("letters") == F.col("others")
+    pairs = met.where(same | one_typing_error(F.col("letters"), F.col("others")))
+    pairs = pairs.select("NAME", "OTHER_NAME", F.when(same, 0).otherwise(1).alias("DISTANCE"))
+    other_ids = names.select(F.col("NAME").alias("OTHER_NAME"), F.col("IDS").alias("OTHER_IDS"))
+    return pairs.join(names, "NAME").join(other_ids, "OTHER_NAME").select("NAME", "OTHER_NAME", "DISTANCE", "IDS", "OTHER_IDS")

@@ -317,6 +317,11 @@ def operator_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def similar_operator_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of registered names that differ by a typing error at most."""
+    return repairs.similar_operator_names(ensure_registry(spark, source_dir).read("registry"))
+
+
 # --- statement checks --------------------------------------------------------
 
 

@@ -4,6 +4,7 @@ values computed row by row in plain Python."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -187,6 +188,42 @@ def test_operator_id_repairs(spark, landed):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
 
 
+def one_typing_error(a, b):
+    swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+    return abs(len(a) - len(b)) < 2 and (one_error(a, b) == 1 or b in swaps)
+
+
+def similar_names(registry):
+    """Every pair of names, compared in full."""
+    ids = defaultdict(list)
+    for reg_ans, name in sorted(registry):
+        if name is not None:
+            ids[name].append(reg_ans)
+    letters = {name: "".join(c for c in brute.normalize(name) if c.isalnum()) for name in ids}
+    out = []
+    for a, b in itertools.combinations(sorted(n for n in ids if letters[n]), 2):
+        if letters[a] == letters[b] or one_typing_error(letters[a], letters[b]):
+            out.append((a, b, int(letters[a] != letters[b]), ids[a], ids[b]))
+    return out
+
+
+def test_similar_operator_names(spark, landed):
+    registry = by_source.ensure_registry(spark, landed.source).read("registry").select("REGISTRO_ANS", "CANONICAL_NAME")
+    got = by_source.similar_operator_names(spark, landed.source).collect()
+    assert sorted(tuple(r) for r in got) == similar_names(map(tuple, registry.collect()))
+
+
+def test_similar_operator_names_by_kind_of_error(spark):
+    """Names made up for the test."""
+    names = ["ALFA SAÚDE S.A.", "ALFA SAUDE SA", "ALFAS AUDE S/A", "AFLA SAÚDE S.A.", "LFAA SAÚDE S.A.", "ALFA SAÚD S.A."]
+    names += ["ALFA SAÚDE S.B.", "BETA", "BETA ", "AB", "BA", "A", "", "---", "+++", None, "BETTA", "ATEB", "BETA"]
+    registry = spark.createDataFrame(list(enumerate(names)), "REGISTRO_ANS int, CANONICAL_NAME string")
+    got = sorted(tuple(r) for r in repairs.similar_operator_names(registry).collect())
+    assert got == similar_names(enumerate(names))
+    assert ("AB", "BA", 1, [9], [10]) in got and ("BETA", "BETA ", 0, [7, 18], [8]) in got
+    assert repairs.similar_operator_names(registry.limit(0)).count() == 0
+
+
 def missing(rows, registry):
     reached = max(filter(None, (filed(r["file_path"]) for r in rows)), default=None)
     reported = defaultdict(set)
