@@ -1,14 +1,12 @@
 """Structured Streaming versions of the ledger load and the reports.
 
 Statement rows arrive as files in a landing folder. Each micro-batch is
-cleaned and checked exactly as the batch load does it. A line that lands twice
-is dropped by a stateful ``dropDuplicates`` over the whole stream. The state
-lives in the query's checkpoint, so it survives restarts; at scale use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). The
-ledger load also compares each batch with the rows stored by earlier ones:
-a passing row whose cleaned values are stored already goes to the quarantine
-as ``duplicate``. The stored rows are partitioned by date, and only the dates of the batch
-are read.
+cleaned and checked exactly as the batch load does it, and then compared with what
+earlier batches left beside the query's checkpoint or in the ledger: a line that
+lands twice is dropped, and a passing row whose cleaned values are stored already
+goes to the quarantine as ``duplicate``. This memory is Parquet on shared storage, so
+it survives restarts and needs no executor's memory. A batch reads only the part of
+it that has the batch's dates or its range of file names.
 
 Sinks are written with ``foreachBatch`` into folders named by batch id and
 overwritten when a batch is replayed, so after any number of stops and
@@ -20,9 +18,10 @@ changes, and readers take the latest committed version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,30 +44,67 @@ def statement_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
-def checked_stream(stream: DataFrame, registry: DataFrame, by_content: bool) -> DataFrame:
-    """Cleaned rows with ``REASON`` (null for rows that pass the checks), each
-    line once over the whole stream. With ``by_content`` passing rows with
-    equal cleaned values also count once."""
-    cleaned = ledger_ops.with_registration(
-        stream.select(
-            "file_path",
-            "line_no",
-            *[F.col(c).alias(f"raw_{c}") for c in ("reg_ans", "vl_saldo_inicial", "vl_saldo_final")],
-            *ledger_ops.cleaned_columns(),
-        ),
-        ledger_ops.registered_ids(registry),
-    )
-    reason = ledger_ops.precheck_reason()
-    line = F.concat_ws("\u0000", F.lit("line"), F.col("file_path"), F.col("line_no").cast("string"))
-    content = F.to_json(F.struct(*[F.col(c).cast("string") for c in ledger_ops.LEDGER_COLUMNS]))
-    key = F.when(reason.isNull(), content).otherwise(line) if by_content else line
-    return cleaned.withColumn("REASON", reason).withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
+def _write_batch(rows: DataFrame, root: str, batch_id: int, *by: str) -> None:
+    """Replace the folder of a batch, in few files: rebalancing gathers small
+    partitions and splits large ones."""
+    rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(_batch_path(root, batch_id))
+
+
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> list[str]:
+    """Folders of the batches before this one, so that a replay gives the same."""
+    return [n for n in list_names(spark, root) if n.startswith("batch=") and int(n.split("=")[1]) < batch_id]
+
+
+def unseen_lines(rows: DataFrame, raw: DataFrame, lines_dir: str, batch_id: int) -> DataFrame:
+    """The rows whose line no earlier batch has brought."""
+    spark = raw.sparkSession
+    earlier = _earlier_batches(spark, lines_dir, batch_id)
+    if not earlier:
+        return rows
+    names = raw.agg(F.min("file_path").alias("first"), F.max("file_path").alias("last")).first()
+    seen = spark.read.schema("file_path string, line_no bigint").parquet(*[f"{lines_dir}/{n}" for n in earlier])
+    return rows.join(seen.where(F.col("file_path").between(names[0], names[1])), ["file_path", "line_no"], "left_anti")
+
+
+def split_by_stored(rows: DataFrame, ledger_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose values earlier batches have not stored, and those they have."""
+    spark = rows.sparkSession
+    earlier = _earlier_batches(spark, ledger_dir, batch_id)
+    if not earlier:
+        return rows, rows.limit(0)
+    # Named dates, as many as the calendar has at most, prune the partitions.
+    dates = [r.DATA for r in rows.select("DATA").distinct().collect()]
+    near = F.col("DATA").isin([d for d in dates if d]) | (F.col("DATA").isNull() & F.lit(None in dates))
+    before = read_ledger_batches(spark, ledger_dir, earlier).where(near)
+    before = before.select(*[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS])
+    equal = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS])
+    return rows.join(before, equal, "left_anti"), rows.join(before, equal, "left_semi")
+
+
+def start_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``.
+
+    Spark turns adaptive plans off in the session of a stream, because stateful
+    operators need a fixed number of partitions. There are none here, so each batch is
+    planned as the caller's session plans: a small one does not fill hundreds of tasks
+    and files."""
+    adaptive = stream.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    def write_planned(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+        write(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write_planned).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_ledger_stream(
     stream: DataFrame,
     registry: DataFrame,
@@ -79,41 +115,24 @@ def start_ledger_stream(
 ) -> StreamingQuery:
     """Keep a typed ledger (and a quarantine of rejected lines) current
     from a stream of statement rows."""
-    checked = checked_stream(stream, registry, by_content=False)
+    side = ledger_ops.registered_ids(registry)
+    lines_dir = f"{checkpoint}/lines"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        """Store the first row of each content; later ones are duplicates.
-        Only earlier batches count as stored, so a replay gives the same."""
-        spark = batch.sparkSession
-        earlier = [n for n in list_names(spark, ledger_dir) if n.startswith("batch=") and int(n.split("=")[1]) < batch_id]
-        same = Window.partitionBy("_passed", *ledger_ops.LEDGER_COLUMNS).orderBy("file_path", "line_no")
-        ranked = batch.withColumn("_passed", F.col("REASON").isNull()).withColumn("_rank", F.row_number().over(same))
-        repeated = F.col("_rank") > 1
-        if earlier:
-            # Named dates, as many as the calendar has at most, prune the partitions.
-            batch = batch.persist()
-            dates = [r.DATA for r in batch.where("REASON IS NULL").select("DATA").distinct().collect()]
-            near = F.col("DATA").isin([d for d in dates if d]) | (F.col("DATA").isNull() & F.lit(None in dates))
-            before = read_ledger_batches(spark, ledger_dir, earlier).where(near)
-            before = before.select(
-                *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS], F.lit(True).alias("_stored")
-            )
-            equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS]
-            ranked = ranked.join(before, reduce(lambda a, b: a & b, equal), "left")
-            repeated = repeated | F.col("_stored").isNotNull()
-        reason = F.when(F.col("_passed") & repeated, "duplicate").otherwise(F.col("REASON"))
-        judged = ranked.withColumn("REASON", reason).persist()
+        """Store the first row of each content; later ones are duplicates."""
+        buckets = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        classified = ledger_ops.classify_statements(batch, side, buckets)
+        fresh = unseen_lines(classified, batch, lines_dir, batch_id).persist()
         try:
-            accepted = ledger_ops.stored_rows(judged).write.mode("overwrite")
-            accepted.partitionBy("DATA").parquet(_batch_path(ledger_dir, batch_id))
-            ledger_ops.rejected_rows(judged).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+            new, repeated = split_by_stored(fresh.where("REASON IS NULL"), ledger_dir, batch_id)
+            _write_batch(ledger_ops.stored_rows(new), ledger_dir, batch_id, "DATA")
+            rejected = fresh.where("REASON IS NOT NULL").unionByName(repeated.withColumn("REASON", F.lit("duplicate")))
+            _write_batch(ledger_ops.rejected_rows(rejected), quarantine_dir, batch_id)
+            _write_batch(fresh.select("file_path", "line_no"), lines_dir, batch_id)
         finally:
-            judged.unpersist()
-            batch.unpersist()
+            fresh.unpersist()
 
-    writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(stream, write_batch, checkpoint, available_now)
 
 
 def read_ledger_batches(spark: SparkSession, ledger_dir: str, batches: list[str]) -> DataFrame:
@@ -128,11 +147,8 @@ def read_stream_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(ledger_ops.LEDGER_SCHEMA).parquet(ledger_dir).select(*ledger_ops.LEDGER_COLUMNS)
 
 
-def category_updates(checked: DataFrame, registry: DataFrame, category: str = reports.DEFAULT_CATEGORY) -> DataFrame:
-    """Running rows and total per (canonical name, date) of one category,
-    as a streaming aggregation emitting the groups changed by each batch."""
-    names = reports.registry_names(registry)
-    rows = checked.where(F.col("REASON").isNull() & (F.col("DESCRICAO") == reports.category_value(category)))
+def category_totals(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows and total per (canonical name, date) of ledger rows."""
     joined = rows.join(names, rows["REG_ANS"] == names["REGISTRO_ANS"])
     return joined.groupBy("CANONICAL_NAME", "DATA").agg(
         F.count(F.lit(1)).alias("ROWS"), F.sum("VL_SALDO_FINAL").alias("TOTAL")
@@ -166,28 +182,30 @@ def start_category_totals(
     """Maintain per-(canonical name, date) totals of one category; with
     ``report_dir``, also republish the top-``k`` report over ``months``
     up to ``as_of`` after every batch."""
-    updates = category_updates(checked_stream(stream, registry, by_content=True), registry, category)
+    side, names = ledger_ops.registered_ids(registry), reports.registry_names(registry)
+    rows_dir = f"{checkpoint}/rows"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        rows = ledger_ops.accepted_rows(batch, side).where(F.col("DESCRICAO") == reports.category_value(category)).persist()
+        try:
+            new, _ = split_by_stored(rows, rows_dir, batch_id)
+            _write_batch(new, rows_dir, batch_id, "DATA")
+        finally:
+            rows.unpersist()
+        merged = category_totals(read_ledger_batches(spark, rows_dir, [f"batch={batch_id}"]), names)
         done = [v for v in committed_versions(spark, totals_dir) if v < batch_id]
-        batch = batch.persist()
-        merged = batch
         if done:
-            previous = spark.read.parquet(f"{totals_dir}/version={done[-1]}")
-            same = previous["CANONICAL_NAME"].eqNullSafe(batch["CANONICAL_NAME"]) & previous["DATA"].eqNullSafe(batch["DATA"])
-            merged = previous.join(batch, same, "left_anti").unionByName(batch)
+            both = spark.read.parquet(f"{totals_dir}/version={done[-1]}").unionByName(merged)
+            merged = both.groupBy("CANONICAL_NAME", "DATA").agg(F.sum("ROWS").alias("ROWS"), F.sum("TOTAL").alias("TOTAL"))
         merged.write.mode("overwrite").parquet(f"{totals_dir}/version={batch_id}")
-        batch.unpersist()
         if report_dir is not None:
             current = spark.read.parquet(f"{totals_dir}/version={batch_id}")
             top_from_totals(current, category, as_of, months, k).write.mode("overwrite").parquet(
                 f"{report_dir}/version={batch_id}"
             )
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(stream, merge, checkpoint, available_now)
 
 
 def top_from_totals(
