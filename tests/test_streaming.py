@@ -87,3 +87,22 @@ def test_stream_ledger_and_totals_equal_batch(spark, setup):
     report = ledger_stream.latest_snapshot(spark, f"{run}/report").drop("version").orderBy("RANK")
     top = reports.top_spenders(wh.read("ledger"), names, as_of="2025-01-01", months=12)
     assert [tuple(r) for r in report.collect()] == [tuple(r) for r in top.collect()]
+
+
+def test_small_batches_fill_few_files(spark, setup):
+    wh, rows, files = setup
+    run = wh.path("run-files")
+    _land(rows, files[:2], f"{run}/landing")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        ledger_stream.start_ledger_stream(
+            ledger_stream.statement_stream(spark, f"{run}/landing"),
+            wh.read("registry"), f"{run}/ledger", f"{run}/quarantine", f"{run}/checkpoint",
+        ).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name in ("ledger", "quarantine"):
+        written = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(f"{run}/{name}/batch=*/")
+        folders = F.regexp_extract("path", "^(.*)/", 1)
+        assert written.where("path LIKE '%.parquet'").groupBy(folders).count().agg(F.max("count")).first()[0] <= 2
