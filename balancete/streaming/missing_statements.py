@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balancete.functions import base_name, period_start, quarter_start
 from balancete.operators import ledger as ledger_ops
-from balancete.streaming.ledger_stream import committed_versions
+from balancete.streaming.ledger_stream import committed_versions, start_batches
 
 
 def reported_quarters(raw: DataFrame, registry_side: DataFrame) -> DataFrame:
@@ -66,6 +66,4 @@ def start_missing_statements(
         known = spark.read.parquet(f"{reported_dir}/version={batch_id}")
         missing_quarters(known).write.mode("overwrite").parquet(f"{alerts_dir}/version={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_batches(stream, write_batch, checkpoint, available_now)
