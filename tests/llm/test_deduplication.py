@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -237,3 +238,18 @@ def test_chunks_of_a_passage_do_not_depend_on_what_precedes_it(make_documents):
     assert all(length > 1 for _, length in shared)
     # All but the borders of the passage; neighbouring chunks share a line.
     assert sum(length - 1 for _, length in shared) > 0.8 * len(passage.split("\n"))
+
+
+def test_columns_take_little_more_room_than_their_text():
+    rng = np.random.default_rng(5)
+    size, begin = rng.integers(400, 700, 8000), rng.integers(0, 30, 8000)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    data = rng.integers(1, 256, offsets[-1]).astype(np.uint8)
+    tracemalloc.start()
+    columns = substring_dedup.side_by_side(data, offsets, begin)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * len(data)
+    for i in (0, 511, 512, 7999):
+        text = data[offsets[i] : offsets[i + 1]]
+        assert (columns[begin[i] : begin[i] + size[i], i] == text).all() and (columns[:, i] > 0).sum() == size[i]
