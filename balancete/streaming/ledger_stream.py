@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from balancete.operators import ledger as ledger_ops
 from balancete.operators import reports
 from balancete.plans.warehouse import list_names, path_exists
+from balancete.session import stored
 
 STATEMENT_SCHEMA = (
     "file_path string, line_no bigint, data string, reg_ans string, cd_conta_contabil string, "
@@ -71,7 +72,8 @@ def unseen_lines(rows: DataFrame, raw: DataFrame, lines_dir: str, batch_id: int)
 
 
 def split_by_stored(rows: DataFrame, ledger_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Rows whose values earlier batches have not stored, and those they have."""
+    """Rows whose values earlier batches have not stored, and those they have.
+    The rows are compared with the stored ones once, for both."""
     spark = rows.sparkSession
     earlier = _earlier_batches(spark, ledger_dir, batch_id)
     if not earlier:
@@ -80,9 +82,13 @@ def split_by_stored(rows: DataFrame, ledger_dir: str, batch_id: int) -> tuple[Da
     dates = [r.DATA for r in rows.select("DATA").distinct().collect()]
     near = F.col("DATA").isin([d for d in dates if d]) | (F.col("DATA").isNull() & F.lit(None in dates))
     before = read_ledger_batches(spark, ledger_dir, earlier).where(near)
-    before = before.select(*[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS])
-    equal = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS])
-    return rows.join(before, equal, "left_anti"), rows.join(before, equal, "left_semi")
+    # The hash comes first, as it is quick to sort by. Stored rows are distinct.
+    content = F.xxhash64(*ledger_ops.LEDGER_COLUMNS)
+    before = before.select(content.alias("_hash"), *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS])
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS]
+    compared = rows.join(before, reduce(lambda a, b: a & b, equal, content == F.col("_hash")), "left")
+    compared = stored(compared.select(*rows.columns, F.col("_hash").isNotNull().alias("_known")), "compared")
+    return compared.where("NOT _known").drop("_known"), compared.where("_known").drop("_known")
 
 
 def start_batches(
@@ -122,15 +128,13 @@ def start_ledger_stream(
         """Store the first row of each content; later ones are duplicates."""
         buckets = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         classified = ledger_ops.classify_statements(batch, side, buckets)
-        fresh = unseen_lines(classified, batch, lines_dir, batch_id).persist()
-        try:
-            new, repeated = split_by_stored(fresh.where("REASON IS NULL"), ledger_dir, batch_id)
-            _write_batch(ledger_ops.stored_rows(new), ledger_dir, batch_id, "DATA")
-            rejected = fresh.where("REASON IS NOT NULL").unionByName(repeated.withColumn("REASON", F.lit("duplicate")))
-            _write_batch(ledger_ops.rejected_rows(rejected), quarantine_dir, batch_id)
-            _write_batch(fresh.select("file_path", "line_no"), lines_dir, batch_id)
-        finally:
-            fresh.unpersist()
+        # On shared storage, because a batch may hold more rows than memory.
+        fresh = stored(unseen_lines(classified, batch, lines_dir, batch_id), "fresh")
+        new, repeated = split_by_stored(fresh.where("REASON IS NULL"), ledger_dir, batch_id)
+        _write_batch(ledger_ops.stored_rows(new), ledger_dir, batch_id, "DATA")
+        rejected = fresh.where("REASON IS NOT NULL").unionByName(repeated.withColumn("REASON", F.lit("duplicate")))
+        _write_batch(ledger_ops.rejected_rows(rejected), quarantine_dir, batch_id)
+        _write_batch(fresh.select("file_path", "line_no"), lines_dir, batch_id)
 
     return start_batches(stream, write_batch, checkpoint, available_now)
 
@@ -187,12 +191,9 @@ def start_category_totals(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = ledger_ops.accepted_rows(batch, side).where(F.col("DESCRICAO") == reports.category_value(category)).persist()
-        try:
-            new, _ = split_by_stored(rows, rows_dir, batch_id)
-            _write_batch(new, rows_dir, batch_id, "DATA")
-        finally:
-            rows.unpersist()
+        rows = ledger_ops.accepted_rows(batch, side).where(F.col("DESCRICAO") == reports.category_value(category))
+        new, _ = split_by_stored(stored(rows, "accepted"), rows_dir, batch_id)
+        _write_batch(new, rows_dir, batch_id, "DATA")
         merged = category_totals(read_ledger_batches(spark, rows_dir, [f"batch={batch_id}"]), names)
         done = [v for v in committed_versions(spark, totals_dir) if v < batch_id]
         if done:
