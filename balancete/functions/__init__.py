@@ -1,4 +1,5 @@
-"""Column-to-Column functions built only from Spark's built-in expressions."""
+"""Column-to-Column functions, built from Spark's built-in expressions but for
+``normalize_repeated``."""
 
 from balancete.functions.dates import (
     format_date_iso,
@@ -19,6 +20,7 @@ from balancete.functions.text import (
     fold_accents,
     name_key,
     normalize_description,
+    normalize_repeated,
     strip_special,
     strip_whitespace,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "months_back",
     "name_key",
     "normalize_description",
+    "normalize_repeated",
     "parse_date_dayfirst",
     "parse_decimal_comma",
     "period_quarter",

@@ -37,6 +37,18 @@ def test_normalize_laws(spark):
     assert _eval(spark, once, fn.normalize_description) == once
 
 
+def test_normalize_repeated_equals_normalize(spark):
+    values = ["SAÚDE - Rede", "SAÚDE - Rede", None, "", "a\u0301b\u00a0漢 €", "ß/ǖ\x00\x85x", "𝒜é]^-\\d"]
+    assert _eval(spark, values, fn.normalize_repeated) == _eval(spark, values, fn.normalize_description)
+
+
+def test_common_forms_end_with_the_text(spark):
+    assert _eval(spark, ["1,5\n", "1,5\u2028", "-2", "+2", ",5"], fn.parse_decimal_comma) == [
+        Decimal(v) for v in ("1.50", "1.50", "-2.00", "2.00", "0.50")
+    ]
+    assert _eval(spark, ["007\n", "7\u2028", "7\u00a0", "2147483648"], fn.clean_operator_id) == [7, 7, 7, None]
+
+
 def test_parse_decimal_edges(spark):
     values = ["1234,56", "-0,5", "1e3", " 7,1 ", "2,675", "0,125", "-10,005", "1234.56", "1,2345E+05"]
     assert _eval(spark, values, fn.parse_decimal_comma) == [
