@@ -126,8 +126,7 @@ def start_ledger_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         """Store the first row of each content; later ones are duplicates."""
-        buckets = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        classified = ledger_ops.classify_statements(batch, side, buckets)
+        classified = ledger_ops.classify_statements(batch, side)
         # On shared storage, because a batch may hold more rows than memory.
         fresh = stored(unseen_lines(classified, batch, lines_dir, batch_id), "fresh")
         new, repeated = split_by_stored(fresh.where("REASON IS NULL"), ledger_dir, batch_id)

@@ -32,6 +32,21 @@ def test_ledger_load_spreads_equal_balances(spark):
         assert sum(counts) == 2000 and max(counts) < 700
 
 
+def test_ledger_load_sorts_narrow_rows(spark):
+    """The rows to sort start with their hash, and repeat no value that a typed
+    column or the line's own columns hold."""
+    rows = [("f/1T2024.csv", 1, "2024-01-01", "1", "CONTA", "0,00", "0,00"), ("f/1T2024.csv", 2, "x", "1", "CONTA", "0,00", "0,00")]
+    raw = spark.createDataFrame(
+        rows, "file_path string, line_no long, data string, reg_ans string, descricao string, vl_saldo_inicial string, vl_saldo_final string"
+    )
+    classified = ledger.classify_statements(raw, spark.createDataFrame([(1,)], "_registered_id int"))
+    assert {r.line_no: r.raw_data for r in classified.collect()} == {1: None, 2: "x"}
+    plan = classified._jdf.queryExecution().sparkPlan().toString()
+    assert "struct(" not in plan
+    sorts = [line for line in classified._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
+    assert "Sort [_hash#" in sorts[0]
+
+
 def test_filters_run_before_copies_are_dropped(spark, small_dir):
     from balancete.plans import by_source
 
