@@ -18,10 +18,9 @@ meet that original. Buckets that still hold several classes then propose more
 pairs: each member outside the bucket's largest class looks once for all members of
 other classes whose signatures promise enough similarity. It is compared with the
 most similar ones first, then with twice as many, and so on, as long as they are in
-another class. So two similar texts that share a bucket of up to ``PART_MEMBERS``
-always end in one class. Larger buckets are split by further coordinates of the
-signature, several times over, so that the work does not grow with the square of
-their size; a pair can miss there, but it has as many chances as buckets and splits.
+another class. So two similar texts that share a bucket always end in one class,
+however large it is. Buckets of more than ``PART_MEMBERS`` are cut into parts, and
+every guest meets the hosts of every part, each pair of parts in a task's memory.
 
 Identical texts are one candidate, and their rows join its class at the end.
 Letter case is ignored. Null texts count as empty; texts without words are
@@ -56,9 +55,8 @@ SLACK = 0.1
 # Shingle hashes in a sample, and four standard errors of what they tell.
 SAMPLE = 512
 SAMPLE_SLACK = 0.07
-# A larger bucket is split by further coordinates, so many times over.
+# Guests, and hosts, of a bucket that one group compares.
 PART_MEMBERS = 2048
-SPLITS = 4
 _TO_UNIT = 2.0**-53
 
 
@@ -252,29 +250,14 @@ def further_partners(
     """The hosts that the members in ``asking`` may be similar to, by guest,
     class and turn.
 
-    A large bucket is split by further coordinates of the signature, as many as
-    would part a crowd whose members are just below the threshold, and anew for
-    each of ``SPLITS`` stretches of the signature. What stays together all the same
-    is cut into parts: guests meet every part of their cell, hosts stand in one."""
-    guests = asking.select("band", "key").distinct()
+    A large bucket is cut into parts: guests meet every part of their bucket, hosts
+    stand in one."""
+    sizes = asking.groupBy("band", "key").agg(F.count(F.lit(1)).alias("guests"))
     asked = asking.select("band", "key", "node", F.lit(True).alias("asks"))
-    members = buckets.select("band", "key", "size", "node").join(guests, ["band", "key"], "left_semi")
+    members = buckets.join(sizes, ["band", "key"]).withColumnRenamed("size", "hosts")
     members = members.join(asked, ["band", "key", "node"], "left").join(classes, "node", "left").join(sketches, "node")
-
-    too_many = F.greatest(F.col("size") / PART_MEMBERS, F.lit(1.0))
-    coordinates = F.ceil(F.log(too_many) / -np.log(threshold)).cast("int")
-    splits = F.when(coordinates > 0, SPLITS).otherwise(1)
-    # Two bytes a coordinate; the bucket's own ones are equal already.
-    begin = (F.col("band") + 1 + F.col("split") * (BANDS // SPLITS)) % BANDS * ROWS
-    cell = F.substring(F.concat("sketch", "sketch"), 2 * begin + 1, 2 * coordinates)
-    cell_names = ["band", "key", "split", "cell"]
-    celled = members.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1))).select(
-        "band", "key", "split", F.xxhash64(cell).alias("cell"), "node", F.coalesce("component", "node").alias("own"), "asks", "sketch"
-    )
-    # Stored first, so that a large cell is split in the join.
-    celled = stored(celled, "cells")
-    sizes = celled.groupBy(*cell_names).agg(F.count("asks").alias("guests"), F.count(F.lit(1)).alias("hosts"))
-    met = stored(celled.join(sizes.where("guests > 0 AND hosts > 1"), cell_names), "cells-met")
+    own = F.coalesce("component", "node").alias("own")
+    met = stored(members.select("band", "key", "guests", "hosts", "node", own, "asks", "sketch"), "buckets-met")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,9 +283,9 @@ def further_partners(
         each("hosts"), lambda p: F.struct(F.lit(True).alias("guest"), p.alias("part"), own_part("guests").alias("turn"))
     )
     roles = F.when(F.col("asks"), F.concat(as_host, as_guest)).otherwise(as_host)
-    dealt = met.select(*cell_names, "node", "own", "sketch", F.explode(roles).alias("role"))
-    dealt = dealt.select(*cell_names, "node", "own", "sketch", "role.*").join(samples.hint("merge"), "node")
-    found = dealt.groupBy(*cell_names, "part", "turn").applyInPandas(
+    dealt = met.select("band", "key", "node", "own", "sketch", F.explode(roles).alias("role"))
+    dealt = dealt.select("band", "key", "node", "own", "sketch", "role.*").join(samples.hint("merge"), "node")
+    found = dealt.groupBy("band", "key", "part", "turn").applyInPandas(
         promising_hosts(threshold), "node long, own long, turn long, hosts array<long>"
     )
     return stored(found, "partners")

@@ -105,6 +105,33 @@ def test_recall_in_a_crowd_below_the_threshold(make_documents, monkeypatch):
     assert len(alike) >= 150 and found >= 0.9 * len(alike)
 
 
+def test_large_buckets_lose_no_pair(make_documents, monkeypatch):
+    """Texts about 0.74 alike, among them pairs above 0.8: the hosts found are the
+    same whether a bucket is compared at once or in many parts."""
+    pick = random.Random(8)
+    words = prose(12, 400).split()
+    texts = []
+    for i in range(120):
+        places = pick.sample(range(5, 395, 6), 10)
+        for j, own in enumerate((places[:6], places[:2] + places[6:])):
+            text = list(words)
+            for k, place in enumerate(own):
+                text[place] = f"edit{i}of{k}" if k < 2 else f"edit{i}of{j}x{k}"
+            texts.append((2 * i + j, " ".join(text)))
+    further, found = near_dedup.further_partners, []
+
+    def kept(*args):
+        partners = further(*args)
+        found.append(set(rows(partners.selectExpr("node", "explode(hosts) AS host"))))
+        return partners
+
+    monkeypatch.setattr(near_dedup, "further_partners", kept)
+    for part_members in (2048, 8):
+        monkeypatch.setattr(near_dedup, "PART_MEMBERS", part_members)
+        near_dedup.near_duplicate_classes(make_documents(texts))
+    assert found[0] and found[0] == found[1]
+
+
 def test_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(5)
     elements = pick.integers(0, 1 << 62, 400).astype(np.uint64)
