@@ -179,3 +179,17 @@ def test_folder_load_binds_any_width_and_reports_bad_files(spark, scratch):
 def test_attributes_without_space_between(spark):
     pages = spark.createDataFrame([("u/", '<a class="x"href="1T2024.zip">a</a>')], "url string, html string")
     assert [r.HREF for r in listings.extract_links(pages, ".zip").collect()] == ["1T2024.zip"]
+
+
+def test_csv_lines_stay_where_they_are_read(spark, scratch):
+    from balancete.sources import csv_files
+
+    folder = f"{scratch}/csv-in-place"
+    spark.createDataFrame([("DATA;REG_ANS",), ("01/01/2024;1",)], "value string").coalesce(1).write.csv(folder)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = csv_files.scan_csv(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
