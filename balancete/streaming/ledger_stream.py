@@ -60,20 +60,25 @@ def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> list[str]
     return [n for n in list_names(spark, root) if n.startswith("batch=") and int(n.split("=")[1]) < batch_id]
 
 
-def unseen_lines(rows: DataFrame, raw: DataFrame, lines_dir: str, batch_id: int) -> DataFrame:
-    """The rows whose line no earlier batch has brought."""
+def unseen_lines(raw: DataFrame, lines_dir: str, batch_id: int) -> DataFrame:
+    """The raw rows whose line no earlier batch has brought. Only lines of files that
+    an earlier batch has brought too are compared."""
     spark = raw.sparkSession
     earlier = _earlier_batches(spark, lines_dir, batch_id)
     if not earlier:
-        return rows
-    names = raw.agg(F.min("file_path").alias("first"), F.max("file_path").alias("last")).first()
+        return raw
     seen = spark.read.schema("file_path string, line_no bigint").parquet(*[f"{lines_dir}/{n}" for n in earlier])
-    return rows.join(seen.where(F.col("file_path").between(names[0], names[1])), ["file_path", "line_no"], "left_anti")
+    files = seen.select("file_path").distinct().join(raw.select("file_path").distinct(), "file_path")
+    again = F.coalesce(F.col("file_path").isin([r.file_path for r in files.collect()]), F.lit(False))
+    left = raw.where(again).join(seen.where(again), ["file_path", "line_no"], "left_anti")
+    return raw.where(~again).unionByName(left)
 
 
 def split_by_stored(rows: DataFrame, ledger_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Rows whose values earlier batches have not stored, and those they have.
-    The rows are compared with the stored ones once, for both."""
+
+    Hashes are compared first, so that of the stored rows only those with an equal hash
+    move as a whole. ``rows`` is read several times."""
     spark = rows.sparkSession
     earlier = _earlier_batches(spark, ledger_dir, batch_id)
     if not earlier:
@@ -81,14 +86,15 @@ def split_by_stored(rows: DataFrame, ledger_dir: str, batch_id: int) -> tuple[Da
     # Named dates, as many as the calendar has at most, prune the partitions.
     dates = [r.DATA for r in rows.select("DATA").distinct().collect()]
     near = F.col("DATA").isin([d for d in dates if d]) | (F.col("DATA").isNull() & F.lit(None in dates))
-    before = read_ledger_batches(spark, ledger_dir, earlier).where(near)
-    # The hash comes first, as it is quick to sort by. Stored rows are distinct.
     content = F.xxhash64(*ledger_ops.LEDGER_COLUMNS)
-    before = before.select(content.alias("_hash"), *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS])
+    before = read_ledger_batches(spark, ledger_dir, earlier).where(near).withColumn("_hash", content)
+    shared = before.select("_hash").join(rows.select(content.alias("_hash")), "_hash", "left_semi").distinct()
+    # Stored, their true size tells Spark how to join them. Stored rows are distinct.
+    known = stored(before.join(stored(shared, "shared"), "_hash", "left_semi"), "known")
+    known = known.select("_hash", *[F.col(c).alias(f"_{c}") for c in ledger_ops.LEDGER_COLUMNS])
     equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ledger_ops.LEDGER_COLUMNS]
-    compared = rows.join(before, reduce(lambda a, b: a & b, equal, content == F.col("_hash")), "left")
-    compared = stored(compared.select(*rows.columns, F.col("_hash").isNotNull().alias("_known")), "compared")
-    return compared.where("NOT _known").drop("_known"), compared.where("_known").drop("_known")
+    same = reduce(lambda a, b: a & b, equal, content == F.col("_hash"))
+    return rows.join(known, same, "left_anti"), rows.join(known, same, "left_semi")
 
 
 def start_batches(
@@ -126,9 +132,9 @@ def start_ledger_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         """Store the first row of each content; later ones are duplicates."""
-        classified = ledger_ops.classify_statements(batch, side)
+        classified = ledger_ops.classify_statements(unseen_lines(batch, lines_dir, batch_id), side)
         # On shared storage, because a batch may hold more rows than memory.
-        fresh = stored(unseen_lines(classified, batch, lines_dir, batch_id), "fresh")
+        fresh = stored(classified, "fresh")
         new, repeated = split_by_stored(fresh.where("REASON IS NULL"), ledger_dir, batch_id)
         _write_batch(ledger_ops.stored_rows(new), ledger_dir, batch_id, "DATA")
         rejected = fresh.where("REASON IS NOT NULL").unionByName(repeated.withColumn("REASON", F.lit("duplicate")))

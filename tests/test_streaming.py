@@ -106,3 +106,14 @@ def test_small_batches_fill_few_files(spark, setup):
         written = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(f"{run}/{name}/batch=*/")
         folders = F.regexp_extract("path", "^(.*)/", 1)
         assert written.where("path LIKE '%.parquet'").groupBy(folders).count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_only_files_that_came_before_are_compared(spark, scratch):
+    lines_dir = f"{scratch}/seen-lines"
+    schema = "file_path string, line_no bigint"
+    spark.createDataFrame([("a.csv", 2), ("a.csv", 3)], schema).write.parquet(f"{lines_dir}/batch=0")
+    new = spark.createDataFrame([("b.csv", 2)], schema)
+    left = ledger_stream.unseen_lines(new, lines_dir, 1)
+    assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()
+    both = new.union(spark.createDataFrame([("a.csv", 3), ("a.csv", 4)], schema))
+    assert {tuple(r) for r in ledger_stream.unseen_lines(both, lines_dir, 1).collect()} == {("b.csv", 2), ("a.csv", 4)}
