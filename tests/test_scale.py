@@ -52,3 +52,14 @@ def test_filters_run_before_copies_are_dropped(spark, small_dir):
 
     plan = by_source.find_orphans(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_tasks_that_drop_copies_hold_few_lines(spark, monkeypatch):
+    from balancete.operators import ledger
+
+    monkeypatch.setattr(ledger, "PART_LINES", 10)
+    lines = spark.range(95).selectExpr("concat(id % 3, '.csv') AS file_path", "id AS line_no", "'1' AS reg_ans")
+    side = spark.createDataFrame([(1,)], "_registered_id int")
+    for found in (ledger.distinct_lines(lines.union(lines.limit(5)), "reg_ans"), ledger.keep_registered(lines, side)):
+        assert found.count() == 95
+        assert found.rdd.getNumPartitions() == 10
