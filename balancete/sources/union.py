@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.operators.ledger import distinct_lines
 from balancete.sources.archives import expand_zip
 from balancete.sources.csv_files import STATEMENT_HEADER
 
@@ -14,7 +15,7 @@ def union_files(statements: DataFrame, archives: DataFrame) -> DataFrame:
     and every archive record (``archive``), fields matched by name.
     ``ORIGIN`` is the file path, or the archive path and member joined by
     ``!``; ``RECORD`` the line number or the member's record number."""
-    lines = statements.dropDuplicates(["file_path", "line_no"]).select(
+    lines = distinct_lines(statements, *[name.lower() for name in STATEMENT_HEADER]).select(
         F.lit("file").alias("SOURCE"),
         F.col("file_path").alias("ORIGIN"),
         F.col("line_no").alias("RECORD"),
