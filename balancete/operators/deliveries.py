@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions import base_name, normalize_description, period_start, strip_whitespace
 from balancete.operators.ledger import distinct_lines
+from balancete.session import stored
 
 CONTENT = ["data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final"]
 # Lines of a file that are looked up in the others. The share found differs from
@@ -56,6 +57,8 @@ def account_code_conflicts(raw: DataFrame) -> DataFrame:
         F.min("file_path").alias("first_file"),
         F.max("file_path").alias("last_file"),
     )
+    # Read twice below: stored, the lines are compared once.
+    codes = stored(codes, "codes")
     # With two codes and two files, some two files differ in their code.
     several = (F.count(F.lit(1)) > 1) & (F.min("first_file") != F.max("last_file"))
     conflicts = codes.groupBy("DESCRICAO").agg(several.alias("several")).where("several").select("DESCRICAO")
